@@ -376,3 +376,68 @@ def process_payments(spark: SparkSession, root: str) -> DataFrame:
     out_root = shared_folder(spark, "payrisk-batches", tag)
     return ledger.process_payments(x.transfer_requests, x.accounts, x.payment_methods,
                                    x.transfers, x.fraud_log, out_root, "requests").accounts
+
+
+# Writes and streams. Outputs and stream checkpoints live in folders derived
+# from ``root`` under the cluster's shared checkpoint location, so a rerun of
+# the same job resumes or overwrites its own outputs.
+
+def _output_folder(spark: SparkSession, root: str, job: str) -> str:
+    import hashlib
+
+    from payrisk.session import shared_folder
+
+    return shared_folder(spark, "payrisk-jobs", hashlib.sha1(root.encode()).hexdigest()[:12], job)
+
+
+def write_tables(spark: SparkSession, root: str) -> DataFrame:
+    from payrisk.sources.writer import write_tables as write
+
+    return write(_t(spark, root), _output_folder(spark, root, "write_tables"), "current")
+
+
+def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
+    from payrisk.streaming import streams
+
+    x = _t(spark, root)
+    out = _output_folder(spark, root, "stream_alerts")
+    source = streams.read_transfer_stream(spark, sources.table_path(root, "transfers"))
+    q = streams.start_alert_stream(source, x.accounts, x.payment_methods, f"{out}/sink",
+                                   f"{out}/checkpoint")
+    q.awaitTermination()
+    return spark.read.schema(streams.ALERT_SCHEMA).parquet(f"{out}/sink")
+
+
+def stream_repeat_offenders(spark: SparkSession, root: str) -> DataFrame:
+    from payrisk.streaming import streams
+
+    x = _t(spark, root)
+    out = _output_folder(spark, root, "stream_repeat_offenders")
+    source = streams.read_transfer_stream(spark, sources.table_path(root, "transfers"))
+    q = streams.start_repeat_offender_stream(source, x.accounts, x.payment_methods,
+                                             f"{out}/sink", f"{out}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/sink")
+
+
+def stream_balances(spark: SparkSession, root: str) -> DataFrame:
+    from payrisk.streaming import streams
+
+    x = _t(spark, root)
+    out = _output_folder(spark, root, "stream_balances")
+    source = streams.read_transfer_stream(spark, sources.table_path(root, "transfers"))
+    q = streams.start_balance_stream(source, x.accounts, f"{out}/sink", f"{out}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/sink")
+
+
+def stream_process_payments(spark: SparkSession, root: str) -> DataFrame:
+    from payrisk.streaming import streams
+
+    x = _t(spark, root)
+    out = _output_folder(spark, root, "stream_process_payments")
+    source = streams.read_request_stream(spark, sources.table_path(root, "transfer_requests"))
+    q = streams.start_payment_stream(source, x.accounts, x.payment_methods, x.transfers,
+                                     x.fraud_log, f"{out}/batches", f"{out}/checkpoint")
+    q.awaitTermination()
+    return streams.latest_accounts(spark, f"{out}/batches")

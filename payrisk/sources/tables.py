@@ -109,3 +109,24 @@ def load_report(tables: Tables) -> DataFrame:
         out = out.unionByName(p)
     return out.select("table_name", "row_count", "amount_total",
                       F.coalesce("null_texts", F.lit(0).cast("long")).alias("null_texts"))
+
+
+LOAD_TABLES_SQL = """
+SELECT 'users' AS table_name, COUNT(*) AS row_count, CAST(NULL AS DECIMAL(22,2)) AS amount_total,
+       COUNT(*) FILTER (WHERE NULLIF(name, '') IS NULL) + COUNT(*) FILTER (WHERE NULLIF(email, '') IS NULL)
+       + COUNT(*) FILTER (WHERE NULLIF(mobile, '') IS NULL) AS null_texts FROM users
+UNION ALL
+SELECT 'accounts', COUNT(*), CAST(SUM(balance) AS DECIMAL(22,2)),
+       COUNT(*) FILTER (WHERE NULLIF(account_status, '') IS NULL) FROM accounts
+UNION ALL
+SELECT 'payment_methods', COUNT(*), NULL,
+       COUNT(*) FILTER (WHERE NULLIF(method_type, '') IS NULL)
+       + COUNT(*) FILTER (WHERE NULLIF(payment_status, '') IS NULL) FROM payment_methods
+UNION ALL
+SELECT 'transfers', COUNT(*), CAST(SUM(amount) AS DECIMAL(22,2)),
+       COUNT(*) FILTER (WHERE NULLIF(txn_status, '') IS NULL) FROM transfers
+UNION ALL
+SELECT 'fraud_log', COUNT(*), NULL,
+       COUNT(*) FILTER (WHERE NULLIF(reason, '') IS NULL)
+       + COUNT(*) FILTER (WHERE NULLIF(case_status, '') IS NULL) FROM fraud_log
+"""
