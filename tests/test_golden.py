@@ -1,0 +1,164 @@
+"""The seven-transfer scenario end to end, against answers derived by hand."""
+
+from __future__ import annotations
+
+from datetime import datetime
+from decimal import Decimal
+
+import pytest
+
+from payrisk.operators import ledger
+from payrisk.plans import alerts, behaviour, network, scoring, sequences
+
+from golden import AS_OF, seed
+
+
+@pytest.fixture(scope="module")
+def world(spark, tmp_path_factory):
+    x = seed(spark)
+    out = str(tmp_path_factory.mktemp("golden"))
+    result = ledger.process_payments(x.transfer_requests, x.accounts, x.payment_methods,
+                                     x.transfers, x.fraud_log, out, "1")
+    t = result.transfers.cache()
+    f = result.alerts.drop("rule_no").cache()
+    a = result.accounts.cache()
+    return {"u": x.users, "a": a, "pm": x.payment_methods, "t": t, "f": f, "opening": x.accounts,
+            "outcomes": result.outcomes}
+
+
+def rows(df, *cols):
+    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+
+
+def d(v):
+    return Decimal(v).quantize(Decimal("0.01"))
+
+
+def test_all_requests_succeed_and_balances_move(world):
+    assert {r["outcome"] for r in world["outcomes"].collect()} == {"SUCCESS"}
+    bal = {r["account_id"]: r["balance"] for r in world["a"].collect()}
+    assert bal[101] == d(10000) and bal[102] == d(120000) and bal[105] == d(665000)
+    assert bal[106] == d(1465000) and bal[111] == d(2060000) and bal[115] == d(100000)
+
+
+def test_one_alert_per_rule(world):
+    assert rows(world["f"], "txn_id", "reason") == [
+        (2, "UPI > 1 Lakh"), (3, "Card > 10 Lakh"), (4, "Blocked account used"),
+        (5, "Wallet > 10K"), (6, "Net Banking > 18 Lakh"), (7, "Inactive payment method")]
+
+
+def test_only_the_repeat_offender_is_newly_blocked(world):
+    blocked = {r["account_id"] for r in world["a"].collect() if r["account_status"] == "BLOCKED"}
+    assert blocked == {100 + i for i in range(12, 151, 12)} | {105}
+    assert world["a"].count() == 150
+
+
+def test_views(world):
+    assert alerts.fraud_transactions(world["t"], world["f"]).count() == 6
+    assert alerts.blocked_accounts(world["a"], world["u"]).count() == 13
+
+
+def test_balance_lookup(world, spark):
+    ids = spark.createDataFrame([(101,), (102,), (999,)], "account_id long")
+    got = {r["account_id"]: r["balance"] for r in ledger.account_balances(world["opening"], ids).collect()}
+    assert got == {101: d(60000), 102: d(70000), 999: None}
+
+
+def test_alert_reports(world):
+    u, a, t, f, pm = world["u"], world["a"], world["t"], world["f"], world["pm"]
+    assert rows(alerts.blocked_offender_report(a, u, t, f), "account_id", "name", "fraud_count") == [
+        (105, "User_5", 3)]
+    assert rows(alerts.alerts_by_method(f, t, pm), "method_type", "fraud_count") == [
+        ("CREDIT_CARD", 1), ("DEBIT_CARD", 1), ("NET_BANKING", 1), ("UPI", 2), ("WALLET", 1)]
+    assert rows(alerts.riskiest_pair(t, f), "sender_account_id", "receiver_account_id", "frauds") == [
+        (105, 106, 3)]
+    assert rows(alerts.fraud_share_by_user(u, a, t, f), "name", "fraud_amt", "percentage") == [
+        ("User_12", d(5000), 0.15), ("User_15", d(1900000), 57.06),
+        ("User_4", d(20000), 0.6), ("User_5", d(1355000), 40.69)]
+    assert rows(alerts.fraud_ratio_by_method(t, f, pm), "method_type", "fraud_ratio") == [
+        ("CREDIT_CARD", 100.0), ("DEBIT_CARD", 100.0), ("NET_BANKING", 100.0),
+        ("UPI", 66.67), ("WALLET", 100.0)]
+    assert rows(alerts.recent_alert_bursts(t, f, AS_OF), "sender_account_id", "frauds") == [(105, 3)]
+    assert rows(alerts.mostly_fraud_users(u, a, t, f), "name") == [
+        ("User_12",), ("User_15",), ("User_4",), ("User_5",)]
+    assert rows(alerts.daily_alert_trend(f), "fraud_date", "fraud_count") == [
+        (datetime(2024, 1, 15).date(), 6)]
+    shares = rows(alerts.alert_reason_share(f), "fraud_percentage")
+    assert len(shares) == 6 and all(abs(s[0] - 100 / 6) < 1e-9 for s in shares)
+    assert rows(alerts.fraud_density(t, f), "sender_account_id", "fraud_density") == [
+        (101, 0), (104, 1), (105, 1), (112, 1), (115, 1)]
+    assert rows(alerts.max_alerted_amount(t, f), "sender_account_id", "max_amount") == [
+        (104, d(20000)), (105, d(1200000)), (112, d(5000)), (115, d(1900000))]
+    avg = alerts.fraud_vs_normal_average(t, f).collect()[0]
+    assert abs(avg["fraud_avg"] - 3280000 / 6) < 1e-6 and avg["normal_avg"] == 50000.0
+    assert rows(alerts.last_transfer_alerted(t, f), "sender_account_id") == [(104,), (105,), (112,), (115,)]
+    assert rows(alerts.senders_to_fraudsters(t, f), "sender_account_id") == [(104,)]
+    assert rows(alerts.two_sided_fraud_accounts(t, f), "account_id") == [(105,)]
+    for empty in (alerts.multi_method_fraud_users(pm, a, t, f), alerts.clean_high_volume_senders(t, f)):
+        assert empty.count() == 0
+
+
+def test_behaviour_reports(world):
+    u, a, t = world["u"], world["a"], world["t"]
+    assert behaviour.users_without_transfers(u, a, t).count() == 145
+    assert rows(behaviour.always_high_value_senders(t), "sender_account_id") == [(115,)]
+    assert rows(behaviour.volume_above_balance(u, a, t), "name", "balance", "total_txn") == [
+        ("User_1", d(10000), d(50000)), ("User_15", d(100000), d(1900000)),
+        ("User_5", d(665000), d(1355000))]
+    assert rows(behaviour.single_large_transfer_senders(t), "sender_account_id") == [(115,)]
+    assert rows(behaviour.above_average_frequency_senders(t), "sender_account_id") == [(105,)]
+    assert rows(behaviour.peak_hour(t), "hr", "txn_count") == [(10, 6)]
+    assert rows(behaviour.repeat_senders(t), "sender_account_id") == [(105,)]
+    assert rows(behaviour.weekday_weekend_split(t), "type", "txn_count") == [("WEEKDAY", 7)]
+    span = {r["sender_account_id"]: (r["first_txn"], r["last_txn"])
+            for r in behaviour.sender_activity_span(t).collect()}
+    assert span[105] == (datetime(2024, 1, 15, 10, 10), datetime(2024, 1, 15, 11, 0))
+    for empty in (behaviour.micro_transfer_senders(t), behaviour.recently_active_senders(t, AS_OF),
+                  behaviour.drained_accounts(a, t), behaviour.duplicate_amounts(t),
+                  behaviour.repeated_amounts(t)):
+        assert empty.count() == 0
+
+
+def test_network_reports(world):
+    u, a, t = world["u"], world["a"], world["t"]
+    parties = rows(network.transfer_parties(t, a, u), "txn_id", "sender", "receiver")
+    assert parties[0] == (1, "User_1", "User_2") and len(parties) == 7
+    assert rows(network.net_outflow(t), "acc", "net_outflow") == sorted([
+        (115, d(1900000)), (105, d(1335000)), (101, d(50000)), (104, d(20000)), (112, d(5000)),
+        (113, d(-5000)), (102, d(-50000)), (106, d(-1355000)), (111, d(-1900000))])
+    flows = {r["acc"]: (r["total_debit"], r["total_credit"]) for r in network.account_flows(t).collect()}
+    assert flows[105] == (d(1355000), d(20000)) and flows[106] == (d(0), d(1355000))
+    assert network.circular_transfers(t).count() == 0
+    assert network.fan_out_senders(t).count() == 0
+
+
+def test_sequence_reports(world):
+    t = world["t"]
+    assert rows(sequences.above_sender_average(t), "txn_id") == [(3,)]
+    assert rows(sequences.back_to_back_transfers(t), "txn_id", "gap") == [(3, 600 / 86400), (7, 2400 / 86400)]
+    gaps = {r["sender_account_id"]: r["max_gap"] for r in sequences.longest_gap(t).collect()}
+    assert gaps == {105: 2400 / 86400, 101: None, 104: None, 112: None, 115: None}
+    assert rows(sequences.rising_amount_senders(t), "sender_account_id") == [(105,)]
+    assert rows(sequences.falling_amount_senders(t), "sender_account_id") == [(105,)]
+    rolling = dict(rows(sequences.rolling_average_amount(t), "txn_id", "rolling_avg"))
+    expected = [50000, 100000, 1400000 / 3, 1355000 / 3, 1225000 / 3, 1925000 / 3, 1925000 / 3]
+    assert all(abs(rolling[i + 1] - v) < 1e-6 for i, v in enumerate(expected))
+
+
+def test_scoring_reports(world):
+    u, a, t, f, pm = world["u"], world["a"], world["t"], world["f"], world["pm"]
+    assert rows(scoring.sender_risk_score(t, f), "sender_account_id", "risk_score") == [
+        (101, 1), (104, 4), (105, 14), (112, 4), (115, 5)]
+    assert scoring.amount_outliers(t).count() == 0
+    assert {r["name"]: round(r["fraud_score"], 9) for r in scoring.user_fraud_score(u, a, t, f).collect()} == {
+        "User_15": 21.0, "User_5": 19.55, "User_4": 2.2, "User_12": 2.05, "User_1": 0.5}
+    levels = dict(rows(scoring.amount_risk_level(t), "txn_id", "risk_level"))
+    assert levels == {1: "LOW", 2: "MEDIUM", 3: "HIGH", 4: "LOW", 5: "LOW", 6: "HIGH", 7: "LOW"}
+    assert rows(scoring.near_max_transfers(t), "txn_id") == [(6,)]
+    assert rows(scoring.top_amount_tile(t), "txn_id", "bucket") == [(6, 1)]
+    assert dict(rows(scoring.amount_percent_rank(t), "txn_id", "pr")) == {
+        4: 0.0, 7: 0.0, 5: 2 / 6, 1: 3 / 6, 2: 4 / 6, 3: 5 / 6, 6: 1.0}
+    assert scoring.median_amount(t).collect()[0]["median_amount"] == 50000.0
+    assert rows(scoring.top_transfers_per_method(t, pm), "method_type", "txn_id", "rn") == [
+        ("CREDIT_CARD", 3, 1), ("DEBIT_CARD", 7, 1), ("NET_BANKING", 6, 1), ("UPI", 1, 2), ("UPI", 2, 1),
+        ("UPI", 4, 3), ("WALLET", 5, 1)]
