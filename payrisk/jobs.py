@@ -441,3 +441,8 @@ def stream_process_payments(spark: SparkSession, root: str) -> DataFrame:
                                      x.fraud_log, f"{out}/batches", f"{out}/checkpoint")
     q.awaitTermination()
     return streams.latest_accounts(spark, f"{out}/batches")
+
+
+def circular_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs paid in both directions, one row per ordered pair with its copy count."""
+    return network.circular_transfers(_t(spark, root).transfers, expand=False)
