@@ -133,3 +133,33 @@ def test_numbering_splits_a_hot_key_and_stays_dense(spark):
     assert numbered.count == 3000
     assert sorted(o for _, _, o in got) == list(range(3000))
     assert [o for _, _, o in sorted(got)] == list(range(3000))
+
+
+def test_stored_batch_equals_serial_run(spark):
+    # The stored batch has a payout account that sends a large share of the
+    # requests, plus unknown keys, NULL amounts and NULL balances.
+    import os
+
+    import pandas as pd
+
+    from payrisk.sources.tables import read_tables
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    req = pd.read_parquet(os.path.join(folder, "transfer_requests.parquet"))
+    acc = pd.read_parquet(os.path.join(folder, "accounts.parquet"))
+    pm = pd.read_parquet(os.path.join(folder, "payment_methods.parquet"))
+
+    def value(v):
+        return None if v is None or pd.isna(v) else v
+
+    balances = {int(r.account_id): value(r.balance) for r in acc.itertuples()}
+    requests = [(int(r.request_id),
+                 None if value(r.sender_account_id) is None else int(r.sender_account_id),
+                 None if value(r.receiver_account_id) is None else int(r.receiver_account_id),
+                 value(r.amount),
+                 None if value(r.payment_id) is None else int(r.payment_id)) for r in req.itertuples()]
+    expected, final = serial(requests, balances, set(int(p) for p in pm.payment_id))
+    x = read_tables(spark, folder)
+    got = {r["request_id"]: r["outcome"]
+           for r in ledger.settle_transfers(x.transfer_requests, x.accounts, x.payment_methods).collect()}
+    assert got == expected
