@@ -13,6 +13,9 @@ from payrisk.plans.scoring import risk_points
 # more than this, so every small sender is counted exactly.
 EXACT_FANOUT_LIMIT = 64
 
+# Senders with more transfers than this carry a sketch; the rest are counted exactly.
+HEAVY_SENDER = 1000
+
 
 def sender_risk_profile(t: DataFrame, f: DataFrame) -> DataFrame:
     """One row per sender: activity, exact fan-out, alerts and risk score.
@@ -46,24 +49,35 @@ FROM j GROUP BY 1
 """
 
 
-def approx_distinct_receivers(t: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct receivers per sender: HyperLogLog++ sketches, one
-    fixed-size buffer per sender, with small fan-outs counted exactly.
+def approx_distinct_receivers(t: DataFrame, rsd: float = 0.01,
+                              heavy: int = HEAVY_SENDER) -> DataFrame:
+    """Estimated distinct receivers per sender.
 
-    Senders whose estimate is at most ``EXACT_FANOUT_LIMIT`` have their
-    (sender, receiver) pairs deduplicated and counted; their pairs are at
-    most that many per sender, so this second pass is bounded by the number of
-    small senders, not by the ledger.
+    A HyperLogLog++ buffer has a fixed size (about 13 KB at 1% error), which
+    is far more than the exact pair set of a typical sender. So senders with
+    at most ``heavy`` transfers are counted exactly from their deduplicated
+    (sender, receiver) pairs, which never exceed their transfers, and only the
+    heavy senders carry a sketch. A heavy sender whose estimate is at most
+    ``EXACT_FANOUT_LIMIT`` is recounted exactly, so small fan-outs are always
+    exact.
     """
     pairs = t.select("sender_account_id", "receiver_account_id")
-    estimates = pairs.groupBy("sender_account_id").agg(
+    volume = pairs.groupBy("sender_account_id").agg(F.count(F.lit(1)).alias("_n"))
+    heavy_senders = volume.where(F.col("_n") > heavy).select("sender_account_id")
+
+    def exact(rows: DataFrame) -> DataFrame:
+        return (rows.distinct().groupBy("sender_account_id")
+                .agg(F.count(F.lit(1)).cast("double").alias("receivers_estimate")))
+
+    light = exact(pairs.join(heavy_senders, "sender_account_id", "left_anti"))
+    heavy_pairs = pairs.join(heavy_senders, "sender_account_id", "left_semi")
+    sketched = heavy_pairs.groupBy("sender_account_id").agg(
         F.approx_count_distinct("receiver_account_id", rsd).alias("_est"))
-    small = estimates.where(F.col("_est") <= EXACT_FANOUT_LIMIT).select("sender_account_id")
-    exact = (pairs.join(small, "sender_account_id", "left_semi").distinct()
-             .groupBy("sender_account_id").agg(F.count(F.lit(1)).alias("_exact")))
-    return (estimates.join(exact, "sender_account_id", "left")
-            .select("sender_account_id",
-                    F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("receivers_estimate")))
+    narrow = sketched.where(F.col("_est") <= EXACT_FANOUT_LIMIT).select("sender_account_id")
+    recount = exact(heavy_pairs.join(narrow, "sender_account_id", "left_semi"))
+    wide = (sketched.join(narrow, "sender_account_id", "left_anti")
+            .select("sender_account_id", F.col("_est").cast("double").alias("receivers_estimate")))
+    return light.unionByName(recount).unionByName(wide)
 
 
 def approx_median_amount(t: DataFrame, accuracy: int = 10_000) -> DataFrame:
