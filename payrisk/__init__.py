@@ -8,4 +8,6 @@ Every operator is a DataFrame (or Structured Streaming) transformation.
 
 from payrisk.sources.tables import Tables, read_tables
 
-__all__ = ["Tables", "read_tables"]
+__version__ = "0.1.0"
+
+__all__ = ["Tables", "read_tables", "__version__"]

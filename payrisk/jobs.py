@@ -8,12 +8,17 @@ themselves live in :mod:`payrisk.operators`, :mod:`payrisk.plans`,
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from payrisk import __version__
 from payrisk.operators import integrity, ledger, rules
 from payrisk.plans import alerts, behaviour, network, profile, scoring, sequences
-from payrisk.sources import cleaning, tables as sources
+from payrisk.session import shared_folder
+from payrisk.sources import cleaning, tables as sources, writer
 from payrisk.sources.tables import Tables, read_tables
+from payrisk.streaming import streams
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -365,40 +370,29 @@ def process_payments(spark: SparkSession, root: str) -> DataFrame:
     """Run the stored request batch end to end and return the final accounts.
 
     Outputs go to a folder derived from ``root`` under the cluster's shared
-    checkpoint location, so rerunning the same batch overwrites it.
+    checkpoint location (see :func:`_output_folder`), so rerunning the same
+    batch overwrites it.
     """
-    import hashlib
-
-    from payrisk.session import shared_folder
-
     x = _t(spark, root)
-    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    out_root = shared_folder(spark, "payrisk-batches", tag)
+    out_root = _output_folder(spark, root, "process_payments")
     return ledger.process_payments(x.transfer_requests, x.accounts, x.payment_methods,
                                    x.transfers, x.fraud_log, out_root, "requests").accounts
 
 
 # Writes and streams. Outputs and stream checkpoints live in folders derived
-# from ``root`` under the cluster's shared checkpoint location, so a rerun of
-# the same job resumes or overwrites its own outputs.
+# from ``root`` and the library version under the cluster's shared checkpoint
+# location, so a rerun of the same job resumes or overwrites its own outputs.
 
 def _output_folder(spark: SparkSession, root: str, job: str) -> str:
-    import hashlib
-
-    from payrisk.session import shared_folder
-
-    return shared_folder(spark, "payrisk-jobs", hashlib.sha1(root.encode()).hexdigest()[:12], job)
+    tag = hashlib.sha1(f"{root}|{__version__}".encode()).hexdigest()[:12]
+    return shared_folder(spark, "payrisk-jobs", tag, job)
 
 
 def write_tables(spark: SparkSession, root: str) -> DataFrame:
-    from payrisk.sources.writer import write_tables as write
-
-    return write(_t(spark, root), _output_folder(spark, root, "write_tables"), "current")
+    return writer.write_tables(_t(spark, root), _output_folder(spark, root, "write_tables"), "current")
 
 
 def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
-    from payrisk.streaming import streams
-
     x = _t(spark, root)
     out = _output_folder(spark, root, "stream_alerts")
     source = streams.read_transfer_stream(spark, sources.table_path(root, "transfers"))
@@ -409,8 +403,6 @@ def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_repeat_offenders(spark: SparkSession, root: str) -> DataFrame:
-    from payrisk.streaming import streams
-
     x = _t(spark, root)
     out = _output_folder(spark, root, "stream_repeat_offenders")
     source = streams.read_transfer_stream(spark, sources.table_path(root, "transfers"))
@@ -421,8 +413,6 @@ def stream_repeat_offenders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_balances(spark: SparkSession, root: str) -> DataFrame:
-    from payrisk.streaming import streams
-
     x = _t(spark, root)
     out = _output_folder(spark, root, "stream_balances")
     source = streams.read_transfer_stream(spark, sources.table_path(root, "transfers"))
@@ -432,8 +422,6 @@ def stream_balances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_process_payments(spark: SparkSession, root: str) -> DataFrame:
-    from payrisk.streaming import streams
-
     x = _t(spark, root)
     out = _output_folder(spark, root, "stream_process_payments")
     source = streams.read_request_stream(spark, sources.table_path(root, "transfer_requests"))
