@@ -40,15 +40,20 @@ def key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_clean_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the transfer feed, write it by day with its quarantine, read it back."""
     x = _t(spark, root)
-    return cleaning.clean_ledger(x.transfers, x.accounts, x.payment_methods).kept
+    clean = cleaning.clean_ledger(x.transfers, x.accounts, x.payment_methods)
+    return cleaning.write_clean_ledger(clean, _output_folder(spark, root, "load_clean_ledger"))
 
 
 # Screening
 
 def screen_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Screen the stored transfers and append the alerts to an alert log."""
     x = _t(spark, root)
-    return rules.screen_transactions(x.transfers, x.accounts, x.payment_methods)
+    alerts_found = rules.screen_transactions(x.transfers, x.accounts, x.payment_methods)
+    log = _output_folder(spark, root, "screen_transactions")
+    return rules.append_alerts(alerts_found, log, "stored").select(*rules.ALERT_COLUMNS)
 
 
 def rule_upi_limit(spark: SparkSession, root: str) -> DataFrame:
@@ -89,8 +94,10 @@ def settle_transfers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def post_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Settle and post the stored request batch; write ledger rows and the snapshot."""
     x = _t(spark, root)
-    return ledger.post_transfers(x.transfer_requests, x.accounts, x.payment_methods).accounts
+    posting = ledger.post_transfers(x.transfer_requests, x.accounts, x.payment_methods)
+    return ledger.write_posting(posting, _output_folder(spark, root, "post_transfers"), "requests")
 
 
 def account_balances(spark: SparkSession, root: str) -> DataFrame:
@@ -99,8 +106,10 @@ def account_balances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def block_repeat_offenders(spark: SparkSession, root: str) -> DataFrame:
+    """Block repeat offenders; write the blocked list and the new snapshot."""
     x = _t(spark, root)
-    return ledger.block_repeat_offenders(x.accounts, x.transfers, x.fraud_log).accounts
+    blocking = ledger.block_repeat_offenders(x.accounts, x.transfers, x.fraud_log)
+    return ledger.write_blocking(blocking, _output_folder(spark, root, "block_repeat_offenders"), "current")
 
 
 # Views
