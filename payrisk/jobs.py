@@ -443,3 +443,16 @@ def stream_process_payments(spark: SparkSession, root: str) -> DataFrame:
 def circular_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     """Pairs paid in both directions, one row per ordered pair with its copy count."""
     return network.circular_transfers(_t(spark, root).transfers, expand=False)
+
+
+def method_owner_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    x = _t(spark, root)
+    return behaviour.method_owner_mismatch(x.transfers, x.accounts, x.payment_methods)
+
+
+def daily_sender_volume(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.daily_sender_volume(_t(spark, root).transfers)
+
+
+def alert_case_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return alerts.alert_case_backlog(_t(spark, root).fraud_log)
