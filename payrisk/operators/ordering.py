@@ -121,3 +121,52 @@ def trailing_mean(df: DataFrame, order: Sequence[Column], value: str, key: str,
         key, value,
         (F.col("_sum").cast("double") / F.col("_cnt")).alias("rolling_avg"))
 
+
+
+@dataclass(frozen=True)
+class Slice:
+    """Rows around a target rank, numbered with their global position.
+
+    ``frame`` holds every row whose value lies in ``[low, high]`` with ``_ord``
+    its 0-based position in the full order; ``below`` rows precede the slice
+    and ``count`` is the total row count. When the approximate bounds miss the
+    targets, the slice is the whole input (``low`` and ``high`` are None).
+    """
+
+    frame: DataFrame
+    below: int
+    count: int
+    low: object
+    high: object
+
+
+def rank_slice(df: DataFrame, value: str, order: Sequence[Column], targets, fraction: float,
+               accuracy: int = 10_000, partitions: int | None = None) -> Slice:
+    """Number only the rows near ``fraction`` of the way through ``order``.
+
+    ``order`` sorts by ``value`` ascending first. One aggregation gives the
+    row count and approximate quantiles a few rank errors either side of
+    ``fraction``; a second counts the rows below and inside that value range.
+    ``targets(n)`` names the positions needed; if they all fall inside the
+    range, only the slice (a few hundredths of a percent of the rows at the
+    default accuracy) is range-sorted and numbered, otherwise every row is.
+    Exact either way.
+    """
+    margin = 4.0 / accuracy
+    bounds = [max(0.0, fraction - margin), min(1.0, fraction + margin)]
+    first = df.agg(F.count(F.lit(1)).alias("n"),
+                   F.percentile_approx(value, bounds, accuracy).alias("q")).collect()[0]
+    n = int(first["n"])
+    if n == 0:
+        return Slice(number_rows(df, order, partitions).frame, 0, 0, None, None)
+    low, high = first["q"][0], first["q"][1]
+    inside = (F.col(value) >= F.lit(low)) & (F.col(value) <= F.lit(high))
+    counts = df.agg(F.count(F.when(F.col(value) < F.lit(low), 1)).alias("below"),
+                    F.count(F.when(inside, 1)).alias("inside")).collect()[0]
+    below, within = int(counts["below"]), int(counts["inside"])
+    wanted = [int(p) for p in targets(n)]
+    if wanted and below <= min(wanted) and max(wanted) < below + within:
+        numbered = number_rows(df.where(inside), order, partitions)
+        frame = numbered.frame.withColumn(ORD, F.col(ORD) + F.lit(below))
+        return Slice(frame, below, n, low, high)
+    return Slice(number_rows(df, order, partitions).frame, 0, n, None, None)

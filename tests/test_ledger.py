@@ -163,3 +163,22 @@ def test_stored_batch_equals_serial_run(spark):
     got = {r["request_id"]: r["outcome"]
            for r in ledger.settle_transfers(x.transfer_requests, x.accounts, x.payment_methods).collect()}
     assert got == expected
+
+
+def test_rank_slice_is_exact_and_falls_back(spark):
+    from payrisk.operators.ordering import ORD, rank_slice
+
+    # Made-up amounts with a third of the rows on one repeated value.
+    rows = [(i, 500 if i % 3 == 0 else (i * 37) % 1000) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, v long")
+    order = [df.v.asc(), df.id.asc()]
+    truth = sorted(rows, key=lambda r: (r[1], r[0]))
+    near = rank_slice(df, "v", order, lambda n: [n // 2], 0.5, accuracy=100)
+    assert near.low is not None and near.frame.count() < 3000
+    got = {r["_ord"]: r["id"] for r in near.frame.collect()}
+    assert got[1500] == truth[1500][0]
+    # Targets far from the approximate fraction force numbering of every row.
+    far = rank_slice(df, "v", order, lambda n: [0, n - 1], 0.5, accuracy=100)
+    assert far.low is None
+    ords = {r["_ord"]: r["id"] for r in far.frame.collect()}
+    assert ords[0] == truth[0][0] and ords[2999] == truth[2999][0] and ORD == "_ord"
