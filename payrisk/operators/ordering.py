@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.session import ensure_checkpoint_dir
@@ -170,3 +170,34 @@ def rank_slice(df: DataFrame, value: str, order: Sequence[Column], targets, frac
         frame = numbered.frame.withColumn(ORD, F.col(ORD) + F.lit(below))
         return Slice(frame, below, n, low, high)
     return Slice(number_rows(df, order, partitions).frame, 0, n, None, None)
+
+
+def prefix_sums(df: DataFrame, order: Sequence[Column], weight: str, name: str = "_before",
+                partitions: int | None = None) -> Numbered:
+    """Add ``name``: the sum of ``weight`` over all rows strictly before each
+    row in the total ``order`` (keys unique). ``count`` is the total weight.
+
+    Rows are range-partitioned and checkpointed as in :func:`number_rows`;
+    each range partition then runs its own running sum (a window over one
+    partition's rows, so bounded by the partition size), offset by the
+    weight totals of earlier partitions (one small row per partition).
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = _partitions(df, partitions)
+    cols = df.columns
+    tagged = (df.repartitionByRange(n, *order).select(*cols, F.spark_partition_id().alias("_part"))
+              .checkpoint(eager=True))
+    sizes = sorted((r["_part"], r["_w"]) for r in
+                   tagged.groupBy("_part").agg(F.sum(weight).alias("_w")).collect())
+    offsets, base = [], 0
+    for part, total in sizes:
+        offsets.append((int(part), int(base)))
+        base += int(total or 0)
+    table = spark.createDataFrame(offsets, "_part int, _base long")
+    running = F.sum(weight).over(Window.partitionBy("_part").orderBy(*order)
+                                 .rowsBetween(Window.unboundedPreceding, -1))
+    # The offset table holds one row per partition, so broadcasting it is bounded.
+    frame = (tagged.join(F.broadcast(table), "_part")
+             .select(*cols, (F.col("_base") + F.coalesce(running, F.lit(0))).alias(name)))
+    return Numbered(frame, base)

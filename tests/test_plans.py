@@ -33,7 +33,7 @@ def test_no_cartesian_product_or_python(spark, small_dir, name):
 
 @pytest.mark.parametrize("name", ["rolling_average_amount", "back_to_back_transfers", "longest_gap",
                                   "rising_amount_senders", "falling_amount_senders", "top_amount_tile",
-                                  "amount_percent_rank", "median_amount", "last_transfer_alerted"])
+                                  "median_amount", "last_transfer_alerted"])
 def test_sequence_reports_use_no_window(spark, small_dir, name):
     # Positions come from range partitioning, so no window (which would hold a
     # whole sender, or the whole ledger, in one task) appears in the plan.
@@ -43,3 +43,10 @@ def test_sequence_reports_use_no_window(spark, small_dir, name):
 def test_top_per_method_limits_before_the_shuffle(spark, small_dir):
     text = plan(jobs.top_transfers_per_method(spark, small_dir))
     assert "WindowGroupLimit" in text
+
+
+def test_percent_rank_window_is_per_range_partition(spark, small_dir):
+    # The only window runs within one range partition of the distinct amounts.
+    text = plan(jobs.amount_percent_rank(spark, small_dir))
+    windows = [line for line in text.splitlines() if "Window [" in line]
+    assert windows and all("], [_part#" in line for line in windows)
