@@ -12,7 +12,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """A session with the settings the operators assume.
 
     UTC session time (times are stored without zone), AQE with skew-join
-    splitting, no web UI, and Arrow for the few Python stages.
+    splitting, no web UI, Arrow for the few Python stages, and removal of
+    checkpoint files once nothing refers to them.
     """
     spark = (
         SparkSession.builder.master(master)
@@ -25,6 +26,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )

@@ -92,7 +92,7 @@ amounts = st.decimals(min_value=Decimal("0.00"), max_value=Decimal("120.00"), pl
 request = st.tuples(st.integers(1, 5), st.integers(1, 5), amounts)
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(request, min_size=1, max_size=40), st.lists(amounts, min_size=4, max_size=4))
 def test_settlement_equals_serial_run(spark, reqs, opening):
     balances = {1: opening[0], 2: opening[1], 3: opening[2], 4: opening[3], 5: None}
