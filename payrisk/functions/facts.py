@@ -60,3 +60,19 @@ def sender_owners(a: DataFrame, u: DataFrame) -> DataFrame:
     return (a.select("account_id", "user_id")
             .join(u.select("user_id", blank_to_null("name").alias("name")), "user_id")
             .select(F.col("account_id").alias("sender_account_id"), "name"))
+
+
+def wall_time(moment) -> "F.Column":
+    """A ``timestamp_ntz`` literal for a naive ``datetime``, built from text so
+    that no session or machine time zone can shift it."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
+def seconds_between(earlier, later) -> "F.Column":
+    """Whole seconds from ``earlier`` to ``later`` (``timestamp_ntz`` columns or
+    literals), from calendar days and seconds of day, so that no time zone or
+    daylight-saving change enters the difference."""
+    def of_day(c):
+        return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+    days = F.datediff(F.to_date(later), F.to_date(earlier)).cast("long")
+    return days * 86400 + (of_day(later) - of_day(earlier)).cast("long")
