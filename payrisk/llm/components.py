@@ -1,0 +1,34 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from payrisk.session import ensure_checkpoint_dir
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``links`` (a, b); root is the smallest node it is connected to.
+
+    Each round hangs the larger neighbours of every node, then its smaller
+    ones, on the smallest node among them. Long chains shorten by a constant
+    factor per round, so the number of rounds grows with the logarithm of the
+    longest path. A round costs four shuffles of the links; minima are taken before each
+    shuffle, so a node with very many links sends one row per task.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    state = None
+    while True:
+        both = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.*")
+        low = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        hung = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        low = hung.groupBy("a").agg(F.min("b").alias("low"))
+        edges = hung.join(low, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e")) \
+            .select("e.*").where("a > b").distinct().checkpoint()
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+            return roots.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+        state = now
