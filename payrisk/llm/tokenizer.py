@@ -21,10 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
-from payrisk.llm.blocks import packed, per_block, text_blocks
+from payrisk.llm.blocks import packed, per_block, text_blocks, unpacked
 
 #: How texts are split before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,8 +36,7 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 _ASKED = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("lengths", pa.binary()), ("words", pa.binary())])
-_ANSWERED = pa.schema([("block", pa.int32()), ("lengths", pa.binary()), ("words", pa.binary()),
-                       ("counts", pa.binary()), ("ids", pa.binary())])
+_ANSWERED = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("lengths", pa.binary()), ("ids", pa.binary())])
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,9 +45,27 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _cut(lengths: bytes, data: bytes) -> Iterator[bytes]:
-    ends = np.cumsum(np.frombuffer(lengths, np.uint32)).tolist()
-    return map(data.__getitem__, map(slice, [0, *ends], ends))
+def _pack(values: list[bytes]) -> tuple[bytes, bytes]:
+    """The lengths of byte strings, and the strings end to end, both compressed."""
+    coder = zstandard.ZstdCompressor()
+    return coder.compress(np.fromiter(map(len, values), np.uint32, len(values)).tobytes()), coder.compress(b"".join(values))
+
+
+def _unpack(lengths: bytes, data: bytes) -> Iterator[bytes]:
+    coder = zstandard.ZstdDecompressor()
+    ends = np.cumsum(np.frombuffer(coder.decompress(lengths), np.uint32)).tolist()
+    return map(coder.decompress(data).__getitem__, map(slice, [0, *ends], ends))
+
+
+def _distinct_words(texts: list[str | None], shards: int) -> dict[int, list[bytes]]:
+    """The words of a block in order, by the shard that encodes them."""
+    found: set[str] = set()
+    for text in texts:
+        found.update(_WORDS.findall(text or ""))
+    by_shard: dict[int, list[bytes]] = {}
+    for word in sorted(map(str.encode, found)):
+        by_shard.setdefault(xxh64_intdigest(word) & (shards - 1), []).append(word)
+    return by_shard
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -56,41 +74,33 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     id_type = np.uint16 if max(ranks.values()) < 1 << 16 else np.uint32
 
     def ask(table: pa.Table) -> pa.Table:
-        found: set[str] = set()
-        for text in table.column("text").to_pylist():
-            found.update(_WORDS.findall(text or ""))
-        by_shard: dict[int, list[bytes]] = {}
-        for word in sorted(found):
-            raw = word.encode()
-            by_shard.setdefault(xxh64_intdigest(raw) & (shards - 1), []).append(raw)
-        block = table.column("block")[0].as_py()
-        return packed([(k, block, np.fromiter(map(len, v), np.uint32).tobytes(), b"".join(v))
-                       for k, v in by_shard.items()], _ASKED)
+        words = _distinct_words(unpacked(table).column("text").to_pylist(), shards)
+        return packed([(shard, table.column("block")[0].as_py(), *_pack(own)) for shard, own in words.items()], _ASKED)
 
     def answer(table: pa.Table) -> pa.Table:
         coder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         known: dict[bytes, bytes] = {}
         rows = []
-        for block, lengths, words in zip(*(table.column(c).to_pylist() for c in ("block", "lengths", "words"))):
+        for shard, block, lengths, words in zip(*(c.to_pylist() for c in table.columns)):
             ids = []
-            for word in _cut(lengths, words):
+            for word in _unpack(lengths, words):
                 if word not in known:
                     known[word] = np.array(coder.encode_ordinary(word.decode()), id_type).tobytes()
                 ids.append(known[word])
-            rows.append((block, lengths, words, np.fromiter(map(len, ids), np.uint32).tobytes(), b"".join(ids)))
+            rows.append((shard, block, *_pack(ids)))
         return packed(rows, _ANSWERED)
 
     def assemble(table: pa.Table, answers: pa.Table) -> pa.Table:
-        ids: dict[str, bytes] = {}
-        for lengths, words, counts, data in zip(*(answers.column(c).to_pylist() for c in _ANSWERED.names[1:])):
-            ids.update(zip(map(bytes.decode, _cut(lengths, words)), _cut(counts, data)))
-        out = [np.frombuffer(b"".join(map(ids.__getitem__, _WORDS.findall(text or ""))), id_type).astype("<u4").tobytes()
-               for text in table.column("text").to_pylist()]
+        table = unpacked(table)
+        texts = table.column("text").to_pylist()
+        words, ids = _distinct_words(texts, shards), {}
+        for shard, lengths, data in zip(*(answers.column(c).to_pylist() for c in ("shard", "lengths", "ids"))):
+            ids.update(zip(map(bytes.decode, words[shard]), _unpack(lengths, data)))
+        out = [np.frombuffer(b"".join(map(ids.__getitem__, _WORDS.findall(text or ""))), id_type).astype("<u4").tobytes() for text in texts]
         return pa.table({"doc_id": table.column("doc_id"), "ids": pa.array(out, pa.binary())})
 
     asked = texts.groupBy("block").applyInArrow(ask, "shard int, block int, lengths binary, words binary")
-    answered = asked.groupBy("shard").applyInArrow(
-        answer, "block int, lengths binary, words binary, counts binary, ids binary")
+    answered = asked.groupBy("shard").applyInArrow(answer, "shard int, block int, lengths binary, ids binary")
     return per_block(texts, answered, assemble, "doc_id long, ids binary")
 
 
