@@ -25,11 +25,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.blocks import WordHashes, joined, mix, packed, per_block, reduce_by_key, shard_slices, text_blocks, texts_of
+from payrisk.llm.blocks import (WordHashes, joined, joined_keys, mix, pack, pack_keys, packed, per_block, reduce_by_key,
+                                shard_slices, text_blocks, texts_of, unpacked)
 from payrisk.session import ensure_checkpoint_dir
 
 #: Stands for the end of a text. Words never hold a space, so no word has this key.
 _END = b" "
+#: Bits of the keys of single words and of longer n-grams. Two n-grams with the same key share their counts; among
+#: a million million different ones, that is one in 280.
+_BITS = (64, 48)
 _ASKED = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("gram", pa.int32()),
                     ("keys", pa.binary()), ("counts", pa.binary())])
 _ANSWERED = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("gram", pa.int32()),
@@ -48,12 +52,12 @@ def _grams(table: pa.Table, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     place = np.arange(len(grams[0])) - np.repeat(starts, [len(x) for x in texts])
     for n in range(1, order):
         longer = np.zeros_like(grams[0])
-        longer[n:] = np.where(place[n:] >= n, mix(grams[-1][n - 1:-1], grams[0][n:]), 0)
+        longer[n:] = np.where(place[n:] >= n, mix(grams[-1][n - 1:-1], grams[0][n:]) >> np.uint64(_BITS[0] - _BITS[1]), 0)
         grams.append(longer)
     return starts, grams
 
 
-def score_texts(docs: DataFrame, train: Column, order: int = 2, strength: float = 20.0,
+def score_texts(docs: DataFrame, train: Column, order: int = 2, strength: float = 100.0,
                 discount: float = 0.6) -> DataFrame:
     """Score every text of ``docs`` with counts from the rows where ``train`` is true.
 
@@ -67,26 +71,27 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2, strength: float
     texts, shards = text_blocks(marked, extra=["train"])
 
     def ask(table: pa.Table) -> pa.Table:
+        block, table = table.column("block")[0].as_py(), unpacked(table)
         starts, grams = _grams(table, order)
         learned = np.repeat(np.array(table.column("train").to_pylist(), np.int64), np.diff([*starts, len(grams[0])]))
-        block, rows = table.column("block")[0].as_py(), []
+        rows = []
         for n, gram in enumerate(grams):
             keys, counts = reduce_by_key(gram, learned, np.add)
-            rows += [(shard, block, n, keys[cut].tobytes(), counts[cut].astype(np.uint32).tobytes())
-                     for shard, cut in shard_slices(keys, shards)]
+            rows += [(shard, block, n, pack_keys(keys[cut]), pack(counts[cut]))
+                     for shard, cut in shard_slices(keys, shards, _BITS[n > 0])]
         return packed(rows, _ASKED)
 
     def answer(table: pa.Table) -> pa.Table:
         rows, shard = [], table.column("shard")[0].as_py()
         for n in range(order):
             part = table.filter(pc.equal(table.column("gram"), n))
-            keys, lengths = joined(part, "keys", np.uint64)
+            keys, lengths = joined_keys(part)
             if not len(keys):
                 continue
             known, place = np.unique(keys, return_inverse=True)
-            total = np.bincount(place, joined(part, "counts", np.uint32)[0]).astype(np.int64)
+            total = np.bincount(place, joined(part, "counts", np.int64)[0]).astype(np.int64)
             for block, counts in zip(part.column("block").to_pylist(), np.split(total[place], np.cumsum(lengths)[:-1])):
-                rows.append((shard, block, n, counts.tobytes(), None, None))
+                rows.append((shard, block, n, pack(counts), None, None))
             if n == 0:
                 rows.append((shard, -1, 0, None, int(total.sum()), int((total > 0).sum())))
         return packed(rows, _ANSWERED)
@@ -97,6 +102,7 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2, strength: float
     all_tokens, all_words = (x or 0 for x in states.agg(F.sum("tokens"), F.sum("words")).first())
 
     def traverse(table: pa.Table, answers: pa.Table) -> pa.Table:
+        table = unpacked(table)
         starts, grams = _grams(table, order)
         answers = answers.sort_by("shard")
         seen = []

@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.blocks import (WordHashes, doc_ids_of, joined, mix, packed, per_block, reduce_by_key, shard_slices,
-                                text_blocks, texts_of)
+from payrisk.llm.blocks import (WordHashes, doc_ids_of, joined, joined_keys, mix, pack, pack_keys, packed, per_block, reduce_by_key,
+                                shard_slices, text_blocks, texts_of, unpacked)
 
 PHRASE = 10
 #: Phrases in one automaton; with at most ten words each, their words fit the characters that stand for them.
@@ -122,21 +122,23 @@ def remove_repeats(docs: DataFrame, window: int = 50, carry: tuple[str, ...] = (
     if window < PHRASE:
         raise ValueError(f"window must be at least {PHRASE} words")
     kept = F.struct(*(F.col(c) for c in carry)) if carry else F.lit(None).cast("struct<x:int>")
-    texts, shards = text_blocks(docs.select("doc_id", "text", kept.alias("carried")), extra=["carried"])
+    rows = docs.select("doc_id", "text", kept.alias("carried"))
+    carried = rows.schema["carried"].dataType.simpleString()
+    texts, shards = text_blocks(rows, extra=["carried"])
 
     def spread(block: int, keys: np.ndarray, ids: np.ndarray) -> Iterator[tuple]:
         distinct, first = reduce_by_key(keys, ids, np.minimum)
         last = reduce_by_key(keys, ids, np.maximum)[1]
         for shard, cut in shard_slices(distinct, shards):
-            yield shard, block, distinct[cut].tobytes(), first[cut].tobytes(), (last[cut] > first[cut]).tobytes()
+            yield shard, block, pack_keys(distinct[cut]), pack(first[cut]), pack(last[cut] > first[cut])
 
     def phrases(table: pa.Table) -> pa.Table:
-        texts = _Block(table, window)
+        texts = _Block(unpacked(table), window)
         return packed(list(spread(table.column("block")[0].as_py(), texts.phrases()[1], texts.ids[texts.doc[texts.starts]])), _ROWS)
 
     def recurring(table: pa.Table) -> pa.Table:
         """To each block, those of its keys that two documents hold, and the first of these."""
-        keys, lengths = joined(table, "keys", np.uint64)
+        keys, lengths = joined_keys(table)
         first, several = joined(table, "first", np.int64)[0], joined(table, "last", np.bool_)[0]
         distinct, place = np.unique(keys, return_inverse=True)
         low, high = np.full(len(distinct), 2**63 - 1), np.full(len(distinct), -2**63)
@@ -148,20 +150,19 @@ def remove_repeats(docs: DataFrame, window: int = 50, carry: tuple[str, ...] = (
             at = place[begin:begin + n]
             begin += n
             at = at[again[at]]
-            rows.append((None, block, distinct[at].tobytes(), low[at].tobytes(), None))
+            rows.append((None, block, pack_keys(distinct[at]), pack(low[at]), None))
         return packed(rows, _ROWS)
 
     def passages(table: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(table):
-            return packed([], _ROWS)
-        texts = _Block(table, window)
-        starts = texts.near(joined(answers, "keys", np.uint64)[0])
+        texts = _Block(unpacked(table), window)
+        starts = texts.near(joined_keys(answers)[0])
         keys = _runs(texts.keys, window)[starts]
         return packed(list(spread(table.column("block")[0].as_py(), keys, texts.ids[texts.doc[starts]])), _ROWS)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
+        table = unpacked(table)
         texts = _Block(table, window)
-        keys, first = joined(answers, "keys", np.uint64)[0], joined(answers, "first", np.int64)[0]
+        keys, first = joined_keys(answers)[0], joined(answers, "first", np.int64)[0]
         drop = np.zeros(len(texts.keys) + 1, np.int64)
         if len(keys) and len(texts.starts):
             order = np.argsort(keys)
@@ -181,7 +182,6 @@ def remove_repeats(docs: DataFrame, window: int = 50, carry: tuple[str, ...] = (
                          "text": pa.array(out, pa.binary()).cast(pa.string()), "n_words": texts.sizes,
                          "n_removed": pa.array(n_removed, pa.int64())})
 
-    carried = texts.schema["carried"].dataType.simpleString()
     confirmed = texts.groupBy("block").applyInArrow(phrases, _FOUND).groupBy("shard").applyInArrow(recurring, _FOUND)
     compared = per_block(texts, confirmed, passages, _FOUND).groupBy("shard").applyInArrow(recurring, _FOUND)
     result = per_block(texts, compared, cut, f"doc_id long, carried {carried}, text string, n_words long, n_removed long")
