@@ -20,6 +20,7 @@ often it occurs there.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -71,41 +72,41 @@ class _Block:
         self.ends = np.cumsum(self.sizes)
         self.ids = doc_ids_of(table)
         hashes = WordHashes()
-        self.keys = hashes.of([w for words in self.words for w in words])
+        self.flat = [w for words in self.words for w in words]
+        self.keys = hashes.of(self.flat)
         self.doc = np.repeat(np.arange(len(self.words)), self.sizes)
         #: Starts of passages that end in the same document.
         self.starts = np.flatnonzero(np.arange(len(self.keys)) + window <= self.ends[self.doc])
         self.window = window
 
-    def phrases(self) -> tuple[np.ndarray, np.ndarray]:
-        """The key of the phrase at each word, and of the one that stands for the passage at each of ``starts``."""
+    def phrases(self) -> np.ndarray:
+        """The key of the phrase that stands for the passage at each of ``starts``."""
         if not len(self.starts):
-            return self.keys[:0], self.keys[:0]
-        phrases = _runs(self.keys, PHRASE)
-        return phrases, _smallest(phrases, self.window - PHRASE + 1)[self.starts]
+            return self.keys[:0]
+        return _smallest(_runs(self.keys, PHRASE), self.window - PHRASE + 1)[self.starts]
 
     def near(self, recurring: np.ndarray) -> np.ndarray:
         """Starts of the passages that hold a recurring phrase, as the automata find them."""
         if not len(recurring) or not len(self.starts):
             return self.starts[:0]
-        phrases = self.phrases()[0]
-        same = np.flatnonzero(np.isin(phrases, recurring))
+        phrases, recurring = _runs(self.keys, PHRASE), np.sort(recurring)
+        same = np.flatnonzero(recurring[np.minimum(np.searchsorted(recurring, phrases), len(recurring) - 1)] == phrases)
         places = same[np.unique(phrases[same], return_index=True)[1]]
-        flat = [w for words in self.words for w in words]
         change = np.zeros(len(self.keys) + 1, np.int64)
         for k in range(0, len(places), AUTOMATON):
             letters: dict[bytes, str] = {}
             automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
             for place in places[k:k + AUTOMATON].tolist():
                 automaton.add_word("".join([letters.setdefault(w, chr(len(letters) + (1 if len(letters) < 0xD7FF else 0x801)))
-                                            for w in flat[place:place + PHRASE]]))
+                                            for w in self.flat[place:place + PHRASE]]))
             automaton.make_automaton()
             for words, end in zip(self.words, self.ends.tolist()):
                 if len(words) < self.window:
                     continue
                 begin = end - len(words)
-                found = np.fromiter((at for at, _ in automaton.iter("".join([letters.get(w, "\0") for w in words]))), np.int64)
-                if len(found):
+                ends_at = [at for at, _ in automaton.iter("".join(map(letters.get, words, repeat("\0"))))]
+                if ends_at:
+                    found = np.array(ends_at)
                     np.add.at(change, begin + np.maximum(found + 1 - self.window, 0), 1)
                     np.add.at(change, begin + found + 2 - PHRASE, -1)
         return self.starts[np.cumsum(change)[self.starts] > 0]
@@ -134,7 +135,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, carry: tuple[str, ...] = (
 
     def phrases(table: pa.Table) -> pa.Table:
         texts = _Block(unpacked(table), window)
-        return packed(list(spread(table.column("block")[0].as_py(), texts.phrases()[1], texts.ids[texts.doc[texts.starts]])), _ROWS)
+        return packed(list(spread(table.column("block")[0].as_py(), texts.phrases(), texts.ids[texts.doc[texts.starts]])), _ROWS)
 
     def recurring(table: pa.Table) -> pa.Table:
         """To each block, those of its keys that two documents hold, and the first of these."""
