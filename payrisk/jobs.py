@@ -8,11 +8,10 @@ themselves live in :mod:`payrisk.operators`, :mod:`payrisk.plans`,
 
 from __future__ import annotations
 
-import hashlib
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrisk import __version__
 from payrisk.operators import integrity, ledger, rules
 from payrisk.plans import alerts, behaviour, network, profile, scoring, sequences
 from payrisk.session import shared_folder
@@ -39,21 +38,21 @@ def key_violations(spark: SparkSession, root: str) -> DataFrame:
     return integrity.key_violations(_t(spark, root))
 
 
-def load_clean_ledger(spark: SparkSession, root: str) -> DataFrame:
+def load_clean_ledger(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean the transfer feed, write it by day with its quarantine, read it back."""
     x = _t(spark, root)
     clean = cleaning.clean_ledger(x.transfers, x.accounts, x.payment_methods)
-    return cleaning.write_clean_ledger(clean, _output_folder(spark, root, "load_clean_ledger"))
+    return cleaning.write_clean_ledger(clean, _output_folder(spark, "load_clean_ledger", out))
 
 
 # Screening
 
-def screen_transactions(spark: SparkSession, root: str) -> DataFrame:
+def screen_transactions(spark: SparkSession, root: str, out: str | None = None, batch: str = "stored") -> DataFrame:
     """Screen the stored transfers and append the alerts to an alert log."""
     x = _t(spark, root)
     alerts_found = rules.screen_transactions(x.transfers, x.accounts, x.payment_methods)
-    log = _output_folder(spark, root, "screen_transactions")
-    return rules.append_alerts(alerts_found, log, "stored").select(*rules.ALERT_COLUMNS)
+    log = _output_folder(spark, "screen_transactions", out)
+    return rules.append_alerts(alerts_found, log, batch).select(*rules.ALERT_COLUMNS)
 
 
 def rule_upi_limit(spark: SparkSession, root: str) -> DataFrame:
@@ -93,11 +92,11 @@ def settle_transfers(spark: SparkSession, root: str) -> DataFrame:
     return ledger.settle_transfers(x.transfer_requests, x.accounts, x.payment_methods)
 
 
-def post_transfers(spark: SparkSession, root: str) -> DataFrame:
+def post_transfers(spark: SparkSession, root: str, out: str | None = None, batch: str = "requests") -> DataFrame:
     """Settle and post the stored request batch; write ledger rows and the snapshot."""
     x = _t(spark, root)
     posting = ledger.post_transfers(x.transfer_requests, x.accounts, x.payment_methods)
-    return ledger.write_posting(posting, _output_folder(spark, root, "post_transfers"), "requests")
+    return ledger.write_posting(posting, _output_folder(spark, "post_transfers", out), batch)
 
 
 def account_balances(spark: SparkSession, root: str) -> DataFrame:
@@ -105,11 +104,11 @@ def account_balances(spark: SparkSession, root: str) -> DataFrame:
     return ledger.account_balances(x.accounts, ledger.requested_accounts(x.transfer_requests))
 
 
-def block_repeat_offenders(spark: SparkSession, root: str) -> DataFrame:
+def block_repeat_offenders(spark: SparkSession, root: str, out: str | None = None, batch: str = "current") -> DataFrame:
     """Block repeat offenders; write the blocked list and the new snapshot."""
     x = _t(spark, root)
     blocking = ledger.block_repeat_offenders(x.accounts, x.transfers, x.fraud_log)
-    return ledger.write_blocking(blocking, _output_folder(spark, root, "block_repeat_offenders"), "current")
+    return ledger.write_blocking(blocking, _output_folder(spark, "block_repeat_offenders", out), batch)
 
 
 # Views
@@ -375,35 +374,33 @@ def approx_median_amount(spark: SparkSession, root: str) -> DataFrame:
     return profile.approx_median_amount(_t(spark, root).transfers)
 
 
-def process_payments(spark: SparkSession, root: str) -> DataFrame:
+def process_payments(spark: SparkSession, root: str, out: str | None = None, batch: str = "requests") -> DataFrame:
     """Run the stored request batch end to end and return the final accounts.
 
-    Outputs go to a folder derived from ``root`` under the cluster's shared
-    checkpoint location (see :func:`_output_folder`), so rerunning the same
-    batch overwrites it.
+    Rerunning a ``batch`` in the same folder ``out`` overwrites that batch only.
     """
     x = _t(spark, root)
-    out_root = _output_folder(spark, root, "process_payments")
+    out_root = _output_folder(spark, "process_payments", out)
     return ledger.process_payments(x.transfer_requests, x.accounts, x.payment_methods,
-                                   x.transfers, x.fraud_log, out_root, "requests").accounts
+                                   x.transfers, x.fraud_log, out_root, batch).accounts
 
 
-# Writes and streams. Outputs and stream checkpoints live in folders derived
-# from ``root`` and the library version under the cluster's shared checkpoint
-# location, so a rerun of the same job resumes or overwrites its own outputs.
+# Writes and streams. A job that writes takes the folder to write to. Without one
+# it uses a fresh folder under the cluster's shared checkpoint location, so that a
+# run never returns or replaces what an earlier one left. Streams resume when they
+# are given the folder of an earlier run.
 
-def _output_folder(spark: SparkSession, root: str, job: str) -> str:
-    tag = hashlib.sha1(f"{root}|{__version__}".encode()).hexdigest()[:12]
-    return shared_folder(spark, "payrisk-jobs", tag, job)
+def _output_folder(spark: SparkSession, job: str, out: str | None) -> str:
+    return out or shared_folder(spark, "payrisk-jobs", uuid4().hex, job)
 
 
-def write_tables(spark: SparkSession, root: str) -> DataFrame:
-    return writer.write_tables(_t(spark, root), _output_folder(spark, root, "write_tables"), "current")
+def write_tables(spark: SparkSession, root: str, out: str | None = None, batch: str = "current") -> DataFrame:
+    return writer.write_tables(_t(spark, root), _output_folder(spark, "write_tables", out), batch)
 
 
-def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
+def stream_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     x = _t(spark, root)
-    out = _output_folder(spark, root, "stream_alerts")
+    out = _output_folder(spark, "stream_alerts", out)
     source = streams.read_transfer_stream(spark, sources.table_path(root, "transfers"))
     q = streams.start_alert_stream(source, x.accounts, x.payment_methods, f"{out}/sink",
                                    f"{out}/checkpoint")
@@ -411,9 +408,9 @@ def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(streams.ALERT_SCHEMA).parquet(f"{out}/sink")
 
 
-def stream_repeat_offenders(spark: SparkSession, root: str) -> DataFrame:
+def stream_repeat_offenders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     x = _t(spark, root)
-    out = _output_folder(spark, root, "stream_repeat_offenders")
+    out = _output_folder(spark, "stream_repeat_offenders", out)
     source = streams.read_transfer_stream(spark, sources.table_path(root, "transfers"))
     q = streams.start_repeat_offender_stream(source, x.accounts, x.payment_methods,
                                              f"{out}/sink", f"{out}/checkpoint")
@@ -421,18 +418,18 @@ def stream_repeat_offenders(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/sink")
 
 
-def stream_balances(spark: SparkSession, root: str) -> DataFrame:
+def stream_balances(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     x = _t(spark, root)
-    out = _output_folder(spark, root, "stream_balances")
+    out = _output_folder(spark, "stream_balances", out)
     source = streams.read_transfer_stream(spark, sources.table_path(root, "transfers"))
     q = streams.start_balance_stream(source, x.accounts, f"{out}/sink", f"{out}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{out}/sink")
 
 
-def stream_process_payments(spark: SparkSession, root: str) -> DataFrame:
+def stream_process_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     x = _t(spark, root)
-    out = _output_folder(spark, root, "stream_process_payments")
+    out = _output_folder(spark, "stream_process_payments", out)
     source = streams.read_request_stream(spark, sources.table_path(root, "transfer_requests"))
     q = streams.start_payment_stream(source, x.accounts, x.payment_methods, x.transfers,
                                      x.fraud_log, f"{out}/batches", f"{out}/checkpoint")

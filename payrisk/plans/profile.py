@@ -8,14 +8,6 @@ from pyspark.sql import functions as F
 from payrisk.functions.facts import distinct_transfers, with_alert_counts
 from payrisk.plans.scoring import risk_points
 
-# Fan-out estimates at or below this value are replaced by an exact count.
-# HyperLogLog at 1% relative error never reports a fan-out of 10 or less as
-# more than this, so every small sender is counted exactly.
-EXACT_FANOUT_LIMIT = 64
-
-# Senders with more transfers than this carry a sketch; the rest are counted exactly.
-HEAVY_SENDER = 1000
-
 
 def sender_risk_profile(t: DataFrame, f: DataFrame) -> DataFrame:
     """One row per sender: activity, exact fan-out, alerts and risk score.
@@ -49,35 +41,15 @@ FROM j GROUP BY 1
 """
 
 
-def approx_distinct_receivers(t: DataFrame, rsd: float = 0.01,
-                              heavy: int = HEAVY_SENDER) -> DataFrame:
-    """Estimated distinct receivers per sender.
+def approx_distinct_receivers(t: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct receivers per sender, from one HyperLogLog sketch each.
 
-    A HyperLogLog++ buffer has a fixed size (about 13 KB at 1% error), which
-    is far more than the exact pair set of a typical sender. So senders with
-    at most ``heavy`` transfers are counted exactly from their deduplicated
-    (sender, receiver) pairs, which never exceed their transfers, and only the
-    heavy senders carry a sketch. A heavy sender whose estimate is at most
-    ``EXACT_FANOUT_LIMIT`` is recounted exactly, so small fan-outs are always
-    exact.
+    A sketch starts as a list of what it has seen and grows with the sender's
+    receivers up to ``2 ** precision`` registers, so small fan-outs are exact
+    and cheap, and a busy sender's sketches are merged from all tasks.
     """
-    pairs = t.select("sender_account_id", "receiver_account_id")
-    volume = pairs.groupBy("sender_account_id").agg(F.count(F.lit(1)).alias("_n"))
-    heavy_senders = volume.where(F.col("_n") > heavy).select("sender_account_id")
-
-    def exact(rows: DataFrame) -> DataFrame:
-        return (rows.distinct().groupBy("sender_account_id")
-                .agg(F.count(F.lit(1)).cast("double").alias("receivers_estimate")))
-
-    light = exact(pairs.join(heavy_senders, "sender_account_id", "left_anti"))
-    heavy_pairs = pairs.join(heavy_senders, "sender_account_id", "left_semi")
-    sketched = heavy_pairs.groupBy("sender_account_id").agg(
-        F.approx_count_distinct("receiver_account_id", rsd).alias("_est"))
-    narrow = sketched.where(F.col("_est") <= EXACT_FANOUT_LIMIT).select("sender_account_id")
-    recount = exact(heavy_pairs.join(narrow, "sender_account_id", "left_semi"))
-    wide = (sketched.join(narrow, "sender_account_id", "left_anti")
-            .select("sender_account_id", F.col("_est").cast("double").alias("receivers_estimate")))
-    return light.unionByName(recount).unionByName(wide)
+    sketch = F.hll_sketch_agg("receiver_account_id", precision)
+    return t.groupBy("sender_account_id").agg(F.hll_sketch_estimate(sketch).cast("double").alias("receivers_estimate"))
 
 
 def approx_median_amount(t: DataFrame, accuracy: int = 10_000) -> DataFrame:

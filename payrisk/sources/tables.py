@@ -48,7 +48,9 @@ def conform(df: DataFrame, declared: StructType, defaults: dict | None = None) -
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema and defaults."""
     declared = S.SCHEMAS[name]
-    raw = spark.read.parquet(table_path(root, name))
+    # Files may differ in columns; a default must not hide what some of them store.
+    merged = name in S.DEFAULTS
+    raw = spark.read.option("mergeSchema", merged).parquet(table_path(root, name))
     return conform(raw, declared, S.DEFAULTS.get(name))
 
 

@@ -19,6 +19,7 @@ partitions, with no watermark because replays may arrive at any time.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -177,7 +178,9 @@ def written_batches(spark: SparkSession, folder: str) -> list[int]:
     """Epoch numbers with a committed output under ``folder`` (one small row per epoch)."""
     try:
         rows = spark.read.parquet(folder).select("batch_id").distinct().collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted(int(r["batch_id"]) for r in rows)
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from payrisk import schema as S
 from payrisk.sources import cleaning, writer
-from payrisk.sources.tables import Tables, conform, load_report, read_table
+from payrisk.sources.tables import Tables, conform, load_report, read_table, read_tables
 
 
 def test_defaults_fill_only_absent_columns(spark, scratch):
@@ -73,3 +73,20 @@ def test_load_report_counts_rows_and_null_texts(spark):
     assert report["users"] == (1, None, 2)
     assert report["transfers"] == (6, Decimal("6.00"), 1)
     assert report["fraud_log"] == (2, None, 2)
+
+
+def test_a_default_does_not_hide_what_other_files_store(spark, tmp_path):
+    # Two made-up files; only one of them has the status column.
+    for n, rows, columns in ((0, [(1, 1)], "account_id long, user_id long"),
+                             (1, [(2, 2, "BLOCKED")], "account_id long, user_id long, account_status string")):
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(str(tmp_path / "accounts.parquet"))
+    got = read_table(spark, str(tmp_path), "accounts")
+    assert {r.account_id: r.account_status for r in got.collect()} == {1: None, 2: "BLOCKED"}
+
+
+def test_a_new_version_keeps_the_earlier_one(spark, small_dir, tmp_path):
+    tables = read_tables(spark, small_dir)
+    count = tables.transfers.count()
+    for version, times in (("a", 1), ("b", 2), ("b", 2)):
+        written = writer.write_tables(tables, str(tmp_path), version)
+        assert {r.table_name: r.row_count for r in written.collect()}["transfers"] == times * count
