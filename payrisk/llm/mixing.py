@@ -100,7 +100,8 @@ def mix_plan(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), share: float =
 
     Whole blocks are drawn while they fit the target, then pieces of the next
     block, then up to four single documents, so that the words taken come
-    within about one small document of the target.
+    within about one small document of the target. Only a source that is
+    mostly one very long document can stay far below it.
     """
     if shards & (shards - 1) or shards < 1:
         raise ValueError("shards must be a power of two")
