@@ -17,16 +17,16 @@ from payrisk.llm import language, mixing, repeats, simhash, tokenizer
 from payrisk.session import shared_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-#: Below this probability a document's language counts as unknown.
-LEAST_SCORE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language, and name it where it was missing."""
+    """Drop documents without a letter, which are in no language, and name the language where it was missing.
+
+    An uncertain prediction is no ground to drop a text: it may mix languages.
+    """
     model = language.fit_languages(docs, F.lit(True))
     found = language.predict_languages(docs, model, ("lang", "source", "n_chars"))
-    known = (F.col("lang_pred") != language.UNKNOWN) & ((F.col("score") >= LEAST_SCORE) | F.lit(not model.languages))
-    return found.where(known).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
+    return found.where((F.col("lang_pred") != language.UNKNOWN) | F.lit(not model.languages)).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
