@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.operators import integrity, ledger, rules
-from payrisk.plans import alerts, behaviour, network, profile, scoring, sequences
+from payrisk.plans import alerts, behaviour, investigations, network, profile, scoring, sequences
 from payrisk.session import shared_folder
 from payrisk.sources import cleaning, tables as sources, writer
 from payrisk.sources.tables import Tables, read_tables
@@ -208,6 +208,28 @@ def two_sided_fraud_accounts(spark: SparkSession, root: str) -> DataFrame:
     return alerts.two_sided_fraud_accounts(x.transfers, x.fraud_log)
 
 
+# Investigations
+
+def reconcile_alert_log(spark: SparkSession, root: str) -> DataFrame:
+    x = _t(spark, root)
+    return investigations.reconcile_alert_log(x.transfers, x.accounts, x.payment_methods, x.fraud_log)
+
+
+def split_payments(spark: SparkSession, root: str) -> DataFrame:
+    x = _t(spark, root)
+    return investigations.split_payments(x.transfers, x.payment_methods)
+
+
+def monthly_statements(spark: SparkSession, root: str) -> DataFrame:
+    x = _t(spark, root)
+    return investigations.monthly_statements(x.accounts, x.transfers)
+
+
+def accounts_tied_to_blocked(spark: SparkSession, root: str) -> DataFrame:
+    x = _t(spark, root)
+    return investigations.accounts_tied_to_blocked(x.users, x.accounts)
+
+
 # Behaviour
 
 def micro_transfer_senders(spark: SparkSession, root: str) -> DataFrame:

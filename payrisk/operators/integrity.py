@@ -6,8 +6,8 @@ breaches are reported as rows ``(table_name, row_key, rule)``:
 * :func:`row_violations` - column rules, one scan per table: every failing
   rule of a row is emitted by one ``explode`` over an array of rule names.
 * :func:`key_violations` - duplicate and NULL primary keys (one aggregation
-  per table) and orphan foreign keys (``left_anti`` joins on the non-NULL
-  references against the distinct referenced keys).
+  per table) and orphan foreign keys. Unknown ids are found among the distinct
+  references, so a busy account is looked up once; only they meet the rows again.
 """
 
 from __future__ import annotations
@@ -74,9 +74,10 @@ def key_violations(tables: Tables) -> DataFrame:
         df = getattr(tables, name)
         own_key = S.PRIMARY_KEYS[name]
         target_key = S.PRIMARY_KEYS[target]
-        known = getattr(tables, target).select(F.col(target_key).alias(column)).distinct()
-        orphans = (df.where(F.col(column).isNotNull()).select(own_key, column)
-                   .join(known, column, "left_anti")
+        known = getattr(tables, target).select(F.col(target_key).alias(column))
+        unknown = (df.where(F.col(column).isNotNull()).select(column).distinct()
+                   .join(known, column, "left_anti"))
+        orphans = (df.select(own_key, column).join(unknown, column)
                    .select(F.lit(name).alias("table_name"), F.col(own_key).alias("row_key"),
                            F.lit(f"orphan:{column}").alias("rule")))
         parts.append(orphans)

@@ -96,6 +96,41 @@ def with_previous(df: DataFrame, group: str | None, order: Sequence[Column],
     return joined.drop("_prev_group")
 
 
+def with_next_marked(df: DataFrame, group: str, key: str, mark: str, name: str,
+                     partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the smallest ``key`` at or after the row's own among the
+    rows of its ``group`` for which ``mark`` is true; NULL without one.
+
+    ``group`` and ``key`` are whole numbers. Rows are range-partitioned on both,
+    so a busy group is spread over tasks. Each task looks ahead within its own
+    rows; where a group goes on in the next partitions, the first marked key
+    there comes from a table of one row per partition.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = (df.repartitionByRange(_partitions(df, partitions), group, key)
+             .withColumn("_part", F.spark_partition_id()).checkpoint())
+    marked = F.when(F.col(mark), F.col(key))
+    # One row per partition is broadcast here, collected, and broadcast again below.
+    ends = parts.groupBy("_part").agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
+    edges = (parts.join(F.broadcast(ends), "_part").groupBy("_part", "_first", "_last")
+             .agg(F.min(F.when(F.col(group) == F.col("_first"), marked)).alias("_key")).collect())
+    opening, ahead = None, []
+    for part, first, last, marked_key in sorted(edges, reverse=True):
+        if opening and opening[0] == last:
+            ahead.append((part, last, opening[1]))
+        if marked_key is not None:
+            opening = (first, marked_key)
+        elif first != last or not opening or opening[0] != first:
+            opening = None
+    following = spark.createDataFrame(ahead, f"_part int, {group} long, _ahead long")
+    later = (Window.partitionBy("_part", group).orderBy(F.desc(key))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (parts.withColumn(name, F.min(marked).over(later))
+            .join(F.broadcast(following), ["_part", group], "left")
+            .select(*df.columns, F.coalesce(name, "_ahead").alias(name)))
+
+
 def trailing_mean(df: DataFrame, order: Sequence[Column], value: str, key: str,
                   rows: int = 3, partitions: int | None = None) -> DataFrame:
     """``(key, value, rolling_avg)``: mean of ``value`` over each row and up to

@@ -12,9 +12,9 @@ depend on how arrivals were grouped into batches:
 * :func:`start_payment_stream` - settle, post, screen and block per batch of
   requests, so a block made in one batch affects screening in the next.
 
-Replayed transfers are dropped by a streaming ``dropDuplicates`` on
-``txn_id``; its state holds one key per transfer id, spread over the state
-partitions, with no watermark because replays may arrive at any time.
+Replays may arrive at any time, so the ids that a streaming ``dropDuplicates``
+remembers never expire. Screening applies the rules first and remembers only
+what raised an alert; balances need every transfer id.
 """
 
 from __future__ import annotations
@@ -60,9 +60,8 @@ def read_request_stream(spark: SparkSession, source: str, max_files: int | None
 
 def stream_alerts(transfers: DataFrame, a: DataFrame, pm: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     """Alerts for each distinct arriving transfer: stream-static joins, no
-    other state than the replay filter."""
-    distinct = transfers.dropDuplicates(["txn_id"])
-    return fire_rules(screening_input(distinct, a, pm), rules)
+    other state than the ids of the alerts raised."""
+    return fire_rules(screening_input(transfers, a, pm), rules).dropDuplicates(["fraud_id"])
 
 
 def start_alert_stream(transfers: DataFrame, a: DataFrame, pm: DataFrame, sink: str,
@@ -80,10 +79,11 @@ def start_alert_stream(transfers: DataFrame, a: DataFrame, pm: DataFrame, sink:
 def stream_repeat_offenders(transfers: DataFrame, a: DataFrame, pm: DataFrame) -> DataFrame:
     """Running count of alerts per sender from screening the arriving
     transfers; counts never expire, so there is no watermark."""
-    rows = screening_input(transfers.dropDuplicates(["txn_id"]), a, pm)
     hits = F.array_compact(F.array(*[F.when(r.condition(), F.lit(r.rule_no)) for r in DEFAULT_RULES]))
-    alerts = rows.select("sender_account_id", F.explode(hits).alias("rule_no"))
-    return alerts.groupBy("sender_account_id").agg(F.count(F.lit(1)).alias("fraud_count"))
+    alerted = (screening_input(transfers, a, pm)
+               .select("txn_id", "sender_account_id", F.size(hits).alias("alerts"))
+               .where(F.col("alerts") > 0).dropDuplicates(["txn_id"]))
+    return alerted.groupBy("sender_account_id").agg(F.sum("alerts").alias("fraud_count"))
 
 
 def _overwrite_snapshot(path: str):
