@@ -8,16 +8,17 @@ themselves live in :mod:`payrisk.operators`, :mod:`payrisk.plans`,
 
 from __future__ import annotations
 
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrisk.operators import integrity, ledger, rules
-from payrisk.plans import alerts, behaviour, investigations, network, profile, scoring, sequences
+from payrisk.operators import daily, integrity, ledger, rules
+from payrisk.plans import alerts, behaviour, forecast, investigations, network, profile, scoring, sequences, tracing
 from payrisk.session import shared_folder
 from payrisk.sources import cleaning, tables as sources, writer
 from payrisk.sources.tables import Tables, read_tables
-from payrisk.streaming import streams
+from payrisk.streaming import streams, velocity
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -230,6 +231,17 @@ def accounts_tied_to_blocked(spark: SparkSession, root: str) -> DataFrame:
     return investigations.accounts_tied_to_blocked(x.users, x.accounts)
 
 
+def trace_blocked_money(spark: SparkSession, root: str) -> DataFrame:
+    x = _t(spark, root)
+    return tracing.trace_blocked_money(x.transfers, x.accounts)
+
+
+def predict_alerted_senders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Forecast the latest 30 days; keep the model and its ranking quality in ``out``."""
+    x = _t(spark, root)
+    return forecast.predict_alerted_senders(x.transfers, x.fraud_log, _output_folder(spark, "predict_alerted_senders", out))
+
+
 # Behaviour
 
 def micro_transfer_senders(spark: SparkSession, root: str) -> DataFrame:
@@ -407,6 +419,13 @@ def process_payments(spark: SparkSession, root: str, out: str | None = None, bat
                                    x.transfers, x.fraud_log, out_root, batch).accounts
 
 
+def run_daily_batches(spark: SparkSession, root: str, out: str | None = None, start: date | None = None) -> DataFrame:
+    """Run the stored requests day by day; ``start`` goes on from that day in an earlier ``out``."""
+    x = _t(spark, root)
+    return daily.run_daily_batches(x.transfer_requests, x.accounts, x.payment_methods, x.transfers, x.fraud_log,
+                                   _output_folder(spark, "run_daily_batches", out), start)
+
+
 # Writes and streams. A job that writes takes the folder to write to. Without one
 # it uses a fresh folder under the cluster's shared checkpoint location, so that a
 # run never returns or replaces what an earlier one left. Streams resume when they
@@ -459,6 +478,13 @@ def stream_process_payments(spark: SparkSession, root: str, out: str | None = No
     return streams.latest_accounts(spark, f"{out}/batches")
 
 
+def stream_sender_velocity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = _output_folder(spark, "stream_sender_velocity", out)
+    source = streams.read_transfer_stream(spark, sources.table_path(root, "transfers"))
+    velocity.start_velocity_stream(source, out, f"{out}/checkpoint").awaitTermination()
+    return velocity.sender_velocity(spark, out)
+
+
 def circular_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     """Pairs paid in both directions, one row per ordered pair with its copy count."""
     return network.circular_transfers(_t(spark, root).transfers, expand=False)

@@ -8,15 +8,15 @@ import pytest
 
 from payrisk import jobs
 from payrisk.operators import integrity, ledger, rules
-from payrisk.plans import alerts, behaviour, investigations, network, profile, scoring, sequences
+from payrisk.plans import alerts, behaviour, investigations, network, profile, scoring, sequences, tracing
 from payrisk.sources import cleaning, tables, writer
-from payrisk.streaming import streams
+from payrisk.streaming import streams, velocity
 
 from conftest import duck_views
 from helpers import as_bag
 
 MODULES = (rules, integrity, ledger, alerts, behaviour, investigations, network, profile, scoring, sequences,
-           cleaning, tables, writer, streams)
+           cleaning, tables, writer, streams, tracing, velocity)
 
 ORACLES = {}
 for module in MODULES:
