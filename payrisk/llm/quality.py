@@ -6,6 +6,11 @@ maximal repeated substring. The union of all their places gives the share of
 the text that is repeated, the longest prefix the longest repeat; a text over
 either limit is rejected.
 
+The base rule already drops texts with over half of their words in repeated
+three-word sequences, and with them any passage of over a quarter of the text
+that was pasted twice. The limits here lie well below that, for texts that
+are mostly new but hold pasted passages.
+
 Many texts are sorted together, their words kept apart by document, so that
 the work is a few array operations per batch.
 """
@@ -115,13 +120,15 @@ def _measure(texts: list[str]) -> dict[str, np.ndarray]:
     }
 
 
-def judge_repetition(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, longest: float = 0.35) -> DataFrame:
+def judge_repetition(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.2, longest: float = 0.075) -> DataFrame:
     """Measures of every text and whether to keep it.
 
     base_failed: fewer than ``least_words`` words, or over half of them in
     three-word sequences that occur again. kept: not base_failed, at most
     ``most_repeated`` of the words lie in repeats of ten or more words, and no
-    repeat is longer than the share ``longest`` of the text. Null texts have no words.
+    repeat is longer than the share ``longest`` of the text. With a fifth repeated, about a tenth of
+    the text is surplus copies. One long passage is a surer sign of pasting than several short ones, so
+    it is rejected from 15 % of the text in two copies. Null texts have no words.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

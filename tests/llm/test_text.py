@@ -123,6 +123,16 @@ def test_repetition_measures(docs, none, texts):
     assert quality.judge_repetition(none).count() == 0
 
 
+def test_pasted_passages_fail_a_text_that_is_mostly_new(spark):
+    new = [f"w{k}" for k in range(400)]
+    several = [w for k in range(0, 100, 10) for w in (*new[k:k + 10], f"x{k}", *new[k:k + 10], f"y{k}")]
+    rows = [(1, new), (2, new[:200] + new[100:140]), (3, new + new[50:90]), (4, new + new[50:75]), (5, several + new[100:])]
+    got = {r.doc_id: r for r in quality.judge_repetition(spark.createDataFrame([(i, " ".join(x)) for i, x in rows], "doc_id long, text string")).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert {i: r.kept for i, r in got.items()} == {1: True, 2: False, 3: False, 4: True, 5: False}
+    assert got[3].repeated_words < 0.2 * got[3].n_words and got[5].longest_repeat < 0.075 * got[5].n_words
+
+
 def test_mix_reaches_its_targets_and_repeats_itself(docs, none):
     # Whole documents are taken, so a source that is mostly one very long text can't come near its target.
     docs = docs.where("text is null or length(text) < 5000")
