@@ -9,8 +9,11 @@ are added up.
 
 A continuation w of context h has probability
 (c(hw) + K * P(w | shorter h)) / (c(h) + K), so the failure arc of h weighs
-K / (c(h) + K). Without context, a known word has (c(w) - D) / N and all
-unknown words together D * V / N.
+K / (c(h) + K). Without context, a known word has (c(w) - D) / N. All unknown
+words together have D * V / N, which U of them share evenly. U estimates how
+many words training has not seen: f1 (f1 - 1) / (2 (f2 + 1)), where f1 words
+were seen once and f2 twice (Chao's estimate). That is a lower bound, so U is
+at least V.
 
 Counts cover the whole training part. A block of documents sends each
 distinct n-gram once and gets back the states its own texts pass through, so
@@ -37,7 +40,8 @@ _BITS = (64, 48)
 _ASKED = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("gram", pa.int32()),
                     ("keys", pa.binary()), ("counts", pa.binary())])
 _ANSWERED = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("gram", pa.int32()),
-                       ("counts", pa.binary()), ("tokens", pa.int64()), ("words", pa.int64())])
+                       ("counts", pa.binary()), ("tokens", pa.int64()), ("words", pa.int64()),
+                       ("once", pa.int64()), ("twice", pa.int64())])
 
 
 def _grams(table: pa.Table, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -91,15 +95,16 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2, strength: float
             known, place = np.unique(keys, return_inverse=True)
             total = np.bincount(place, joined(part, "counts", np.int64)[0]).astype(np.int64)
             for block, counts in zip(part.column("block").to_pylist(), np.split(total[place], np.cumsum(lengths)[:-1])):
-                rows.append((shard, block, n, pack(counts), None, None))
+                rows.append((shard, block, n, pack(counts), None, None, None, None))
             if n == 0:
-                rows.append((shard, -1, 0, None, int(total.sum()), int((total > 0).sum())))
+                rows.append((shard, -1, 0, None, int(total.sum()), *(int(x.sum()) for x in (total > 0, total == 1, total == 2))))
         return packed(rows, _ANSWERED)
 
     asked = texts.groupBy("block").applyInArrow(ask, "shard int, block int, gram int, keys binary, counts binary")
     states = asked.groupBy("shard").applyInArrow(
-        answer, "shard int, block int, gram int, counts binary, tokens long, words long").checkpoint()
-    all_tokens, all_words = (x or 0 for x in states.agg(F.sum("tokens"), F.sum("words")).first())
+        answer, "shard int, block int, gram int, counts binary, tokens long, words long, once long, twice long").checkpoint()
+    all_tokens, all_words, once, twice = (x or 0 for x in states.agg(*map(F.sum, ("tokens", "words", "once", "twice"))).first())
+    unseen = max(all_words, once * (once - 1) / (2 * (twice + 1)), 1)
 
     def traverse(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = unpacked(table)
@@ -110,7 +115,7 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2, strength: float
             counts = joined(answers.filter(pc.equal(answers.column("gram"), n)), "counts", np.int64)[0]
             seen.append(counts[np.unique(gram, return_inverse=True)[1]])
         word = seen[0]
-        chance = np.where(word > 0, word - discount, discount * max(all_words, 1)) / max(all_tokens, 1)
+        chance = np.where(word > 0, word - discount, discount * max(all_words, 1) / unseen) / max(all_tokens, 1)
         for n in range(1, order):
             context = np.r_[0, seen[n - 1][:-1]]
             longer = (np.where(grams[n] != 0, seen[n], 0) + strength * chance) / (context + strength)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -62,18 +63,30 @@ def test_scores_equal_those_of_a_plain_backoff_model(docs, texts):
     tokens = [(i, [*(w.encode().lower() for w in words(text)), b" "]) for i, text in texts]
     one = Counter(w for i, own in tokens if i % 3 for w in own)
     two = Counter(pair for i, own in tokens if i % 3 for pair in zip(own, own[1:]))
-    total = sum(one.values())
+    total, seen = sum(one.values()), Counter(one.values())
+    unseen = max(len(one), seen[1] * (seen[1] - 1) / 2 / (seen[2] + 1))
 
     def chance(word, before):
-        alone = (one[word] - 0.6) / total if word in one else 0.6 * len(one) / total
+        alone = (one[word] - 0.6) / total if word in one else 0.6 * len(one) / total / unseen
         return alone if before is None else (two[before, word] + 5 * alone) / (one[before] + 5)
 
-    assert sum(chance(w, b"the") for w in [*one, b"never seen"]) == pytest.approx(1)
+    assert sum(chance(w, b"the") for w in one) + unseen * chance(b"never seen", b"the") == pytest.approx(1)
     expected = {i: sum(math.log10(chance(w, b)) for w, b in zip(own, [None, *own])) for i, own in tokens}
     got = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 3 != 0, strength=5.0).collect()}
     assert got == pytest.approx(expected)
 
 
+def test_random_strings_score_below_prose(spark):
+    # Made-up sentences from a small vocabulary, and strings of random letters.
+    rng = random.Random(3)
+    known = ["".join(rng.choices("aeiostrnl", k=5)) for _ in range(300)]
+    rows = [(i, " ".join(rng.choice(known) for _ in range(40))) for i in range(60)]
+    rows += [(100 + i, " ".join("".join(rng.choices("bcdfghjkqvwxz", k=9)) for _ in range(40))) for i in range(10)]
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 50).collect()
+    got = {r.doc_id: r.score / r.n_tokens for r in scored}
+    assert max(got[100 + i] for i in range(10)) < min(got[i] for i in range(50, 60))
+
+
 def test_fingerprints_and_groups(docs, none, texts):
     def plain(text):
         own = (text or "").encode().lower().split()
