@@ -3,7 +3,8 @@
 Every source gets a target in words. Its documents are dealt to 256 blocks by
 a hash, which makes the order of blocks a random permutation, and the target
 becomes a quota of block draws; a second draw of a block repeats its
-documents. The quotas of all sources are then split among output shards by a
+documents. A document that is larger than what is left of the target is set
+aside, and drawing goes on with the others. The quotas of all sources are then split among output shards by a
 tree: each node deals half of its draws, picked at random without replacement,
 to either child, so that every shard gets a multivariate hypergeometric share
 of each source and no draw is lost or repeated. Within a shard, documents are
@@ -27,8 +28,8 @@ from payrisk.session import ensure_checkpoint_dir
 BLOCKS = 256
 #: A block that is drawn in part is cut into so many pieces by further bits of the hash.
 PIECES = 4096
-#: Single documents that may close what gap to the target is left, each the largest that fits.
-CLOSING = 4
+#: Share of the target that may be left open although documents would fit.
+OPEN = 1e-4
 #: Sources up to which the table with one row for each is broadcast.
 BROADCAST_SOURCES = 50_000
 
@@ -62,12 +63,25 @@ def _key(docs: DataFrame) -> Column:
     return F.xxhash64(F.lit("mix"), F.col("doc_id"), F.octet_length("text"))
 
 
+def _place(key: Column, size: Column, copy: Column, plan: Column) -> Column:
+    """Where a document's first (0) or second copy (1) stands in the order of drawing.
+
+    All first copies come before the second ones. Among either, those without
+    which the others can't fill the target come first.
+    """
+    place = F.pmod(key, F.lit(BLOCKS)) * PIECES + F.pmod(F.shiftright(key, 20), F.lit(PIECES))
+    needed = size > (copy + 1) * plan["source_size"] - plan["target"]
+    return place + (2 * copy + F.when(needed, 0).otherwise(1)) * (BLOCKS * PIECES)
+
+
+def _drawn(key: Column, size: Column, copy: Column, plan: Column) -> Column:
+    place = _place(key, size, copy, plan)
+    return F.exists(plan["runs"], lambda run: (size <= run["largest"]) & (place < run["upto"])) | F.array_contains(plan["single"], key.bitwiseXOR(copy))
+
+
 def _copies(key: Column, size: Column, plan: Column) -> Column:
     """How often a document is taken, from its source's plan."""
-    block, piece = F.pmod(key, F.lit(BLOCKS)), F.pmod(F.shiftright(key, 20), F.lit(PIECES))
-    whole = (plan["draws"] > block).cast("int") + (plan["draws"] > block + BLOCKS).cast("int")
-    part = (F.pmod(plan["draws"], F.lit(BLOCKS)) == block) & (piece < plan["pieces"]) & (plan["draws"] < 2 * BLOCKS)
-    return F.when(size == 0, 1).otherwise(whole + part.cast("int") + F.array_contains(plan["closing"], key).cast("int"))
+    return F.when(size == 0, 1).otherwise(sum(_drawn(key, size, F.lit(copy).cast("bigint"), plan).cast("int") for copy in (0, 1)))
 
 
 def _split(tickets: Column, levels: int, node: Column) -> Column:
@@ -98,10 +112,11 @@ def _shards(plan: DataFrame, shards: int) -> DataFrame:
 def mix_plan(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), share: float = 1.5, shards: int = 16) -> DataFrame:
     """One row per source: its size, target and how its documents are drawn.
 
-    Whole blocks are drawn while they fit the target, then pieces of the next
-    block, then up to four single documents, so that the words taken come
-    within about one small document of the target. Only a source that is
-    mostly one very long document can stay far below it.
+    Blocks are drawn while they fit the target, then pieces of the next block,
+    then the largest single document that fits. This is repeated with the
+    documents that fit what is left, until none does or the gap is under
+    ``OPEN`` of the target. A document is drawn again only after all others that
+    fit. Only a source of a few long documents can stay far below its target.
     """
     if shards & (shards - 1) or shards < 1:
         raise ValueError("shards must be a power of two")
@@ -109,43 +124,47 @@ def mix_plan(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), share: float =
     sizes = docs.select("source", _key(docs).alias("key"), word_count(F.col("text")).alias("size")).checkpoint()
     plan = source_targets(sizes, weights, share).checkpoint()
 
-    def fitting(parts: DataFrame, limit: str, order: list[str]) -> DataFrame:
-        """Per source, how many leading parts fit into the limit and what they hold."""
-        upto = Window.partitionBy("source").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        fits = F.col("total") <= F.col(limit)
-        return parts.withColumn("total", F.sum("size").over(upto)).groupBy("source") \
-            .agg(F.count(F.when(fits, 1)).alias("n"), F.coalesce(F.max(F.when(fits, F.col("total"))), F.lit(0)).alias("held"))
-
     def with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
         return rows.join(_small(plan.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
-    # All blocks of a source are present, empty ones too, so that counting them gives the block to go on with.
-    numbers = F.explode(F.sequence(F.lit(0), F.lit(2 * BLOCKS - 1)))
-    held = sizes.groupBy("source", F.pmod("key", F.lit(BLOCKS)).alias("block")).agg(F.sum("size").alias("size"))
-    blocks = held.groupBy("source").agg(F.map_from_entries(F.collect_list(F.struct("block", "size"))).alias("held"))
-    draws = with_plan(blocks, plan).select("source", "target", "held", numbers.alias("draw")) \
-        .select("source", "target", "draw", F.coalesce(F.try_element_at("held", F.pmod("draw", F.lit(BLOCKS)).cast("long")), F.lit(0)).alias("size"))
-    drawn = fitting(draws, "target", ["draw"])
-    plan = with_plan(plan, drawn).select("source", "source_size", "target", F.col("n").alias("draws"), (F.col("target") - F.col("held")).alias("gap")).checkpoint()
-
-    piece = F.pmod(F.shiftright("key", 20), F.lit(PIECES))
-    part = with_plan(sizes, plan.select("source", "draws", "gap")).where(F.pmod("key", F.lit(BLOCKS)) == F.pmod("draws", F.lit(BLOCKS))) \
-        .where(F.col("draws") < 2 * BLOCKS).groupBy("source", "gap", piece.alias("piece")).agg(F.sum("size").alias("size"))
-    upto = Window.partitionBy("source").orderBy("piece").rowsBetween(Window.unboundedPreceding, 0)
-    cut = part.withColumn("total", F.sum("size").over(upto)).where("total <= gap").groupBy("source") \
-        .agg((F.max("piece") + 1).alias("pieces"), F.max("total").alias("held"))
-    plan = plan.join(_small(cut.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source")), "left").select(
-        "source", "source_size", "target", "draws", F.coalesce("pieces", F.lit(0)).alias("pieces"),
-        (F.col("gap") - F.coalesce("held", F.lit(0))).alias("gap"), F.array().cast("array<bigint>").alias("closing")).checkpoint()
-
-    for _ in range(CLOSING):
-        state = F.struct("draws", "pieces", "closing")
-        free = with_plan(sizes, plan.select("source", "gap", state.alias("plan"))).where((F.col("size") > 0) & (F.col("size") <= F.col("gap"))) \
-            .where(_copies(F.col("key"), F.col("size"), F.col("plan")) < 2).where(~F.array_contains("plan.closing", F.col("key")))
-        best = free.groupBy("source").agg(F.max(F.struct("size", "key")).alias("best"))
-        plan = plan.join(_small(best.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source")), "left").select(
-            "source", "source_size", "target", "draws", "pieces", (F.col("gap") - F.coalesce("best.size", F.lit(0))).alias("gap"),
-            F.when(F.col("best").isNull(), F.col("closing")).otherwise(F.array_append("closing", F.col("best.key"))).alias("closing")).checkpoint()
+    def extended(plan: DataFrame, found: DataFrame) -> DataFrame:
+        return plan.join(_small(found.checkpoint().withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+
+    def fitting(parts: DataFrame, held: str) -> DataFrame:
+        """Per source, the first part that no longer fits the gap, and what is held before it."""
+        upto = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
+        fits = F.col("total") <= F.col("gap")
+        return parts.withColumn("total", F.sum("size").over(upto) + F.col(held)).groupBy("source") \
+            .agg(F.min(F.when(~fits, F.col("part"))).alias("stop"), F.coalesce(F.max(F.when(fits, F.col("total"))), F.max(held)).alias("held"))
+
+    end = 4 * BLOCKS * PIECES
+    plan = plan.withColumn("gap", F.col("target")).withColumn("runs", F.array().cast("array<struct<largest:double,upto:bigint>>")) \
+        .withColumn("single", F.array().cast("array<bigint>"))
+    state = F.struct("source_size", "target", "runs", "single").alias("plan")
+    copy = F.explode(F.array(F.lit(0).cast("bigint"), F.lit(1).cast("bigint"))).alias("copy")
+    going = True
+    while going:
+        def free(*more: str) -> DataFrame:
+            rows = with_plan(sizes, plan.select("source", "gap", state, *more)).where((F.col("size") > 0) & (F.col("size") <= F.col("gap")))
+            one = [F.col(c) for c in ("key", "size", "copy", "plan")]
+            return rows.select("*", copy).where(~_drawn(*one)).withColumn("place", _place(*one))
+
+        block = F.floor(F.col("place") / PIECES)
+        blocks = free().groupBy("source", "gap", block.alias("part")).agg(F.sum("size").alias("size")).withColumn("none", F.lit(0))
+        plan = extended(plan, fitting(blocks, "none")).checkpoint()
+        pieces = free("stop", "held").where(block == F.col("stop")).groupBy("source", "gap", "held", F.col("place").alias("part")).agg(F.sum("size").alias("size"))
+        plan = extended(plan, fitting(pieces, "held").select("source", F.col("stop").alias("piece"), F.col("held").alias("more")))
+        run = F.struct(F.col("gap").alias("largest"), F.coalesce("piece", F.lit(end)).cast("bigint").alias("upto"))
+        plan = plan.withColumn("runs", F.when(F.col("held").isNull(), F.col("runs")).otherwise(F.array_append("runs", run))) \
+            .withColumn("gap", F.col("gap") - F.coalesce("more", "held", F.lit(0))).drop("stop", "held", "piece", "more").checkpoint()
+        best = free().groupBy("source").agg(F.max(F.struct((-F.col("copy")).alias("fresh"), "size", F.col("key").bitwiseXOR(F.col("copy")).alias("key"))).alias("best"))
+        plan = extended(plan, best).withColumn("gap", F.col("gap") - F.coalesce("best.size", F.lit(0))) \
+            .withColumn("single", F.when(F.col("best").isNull(), F.col("single")).otherwise(F.array_append("single", F.col("best.key")))).checkpoint()
+        going = not plan.where(F.col("best").isNotNull() & (F.col("gap") > OPEN * F.col("target"))).isEmpty()
+        plan = plan.drop("best")
+    reached = F.coalesce(F.array_max(F.transform("runs", lambda run: run["upto"])), F.lit(0))
+    second, within = F.floor(reached / (end // 2)), F.pmod(reached, F.lit(end // 2)) - end // 4
+    plan = plan.withColumn("draws", (second * BLOCKS + F.floor(F.greatest(within, F.lit(0)) / PIECES)).cast("int"))
     return with_plan(plan, _shards(plan, shards)).withColumn("shards", F.lit(shards)).checkpoint()
 
 
@@ -157,7 +176,7 @@ def _small(rows: DataFrame) -> DataFrame:
 def taken_words(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """(doc_id, source, size, source_size, target, taken) for every document; taken counts repeated copies."""
     rows = docs.select("doc_id", "source", _key(docs).alias("key"), word_count(F.col("text")).alias("size"))
-    named = plan.select(F.col("source").alias("_source"), "source_size", "target", F.struct("draws", "pieces", "closing").alias("plan"))
+    named = plan.select(F.col("source").alias("_source"), "source_size", "target", F.struct("source_size", "target", "runs", "single").alias("plan"))
     return rows.join(_small(named), F.col("source").eqNullSafe(F.col("_source"))).select(
         "doc_id", "source", "size", "source_size", "target", (F.col("size") * _copies(F.col("key"), F.col("size"), F.col("plan"))).alias("taken"))
 
@@ -169,7 +188,7 @@ def draw_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     without words count for no target and are kept once.
     """
     names = docs.columns
-    state = F.struct("draws", "pieces", "closing", "leaves", "shards")
+    state = F.struct("source_size", "target", "runs", "single", "leaves", "shards")
     rows = docs.select(F.struct(*names).alias("row"), "source", _key(docs).alias("key"), word_count(F.col("text")).alias("size")) \
         .join(_small(plan.select(F.col("source").alias("_source"), state.alias("plan"))), F.col("source").eqNullSafe(F.col("_source")))
     copies = _copies(F.col("key"), F.col("size"), F.col("plan"))

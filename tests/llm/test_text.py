@@ -147,22 +147,36 @@ def test_pasted_passages_fail_a_text_that_is_mostly_new(spark):
 
 
 def test_mix_reaches_its_targets_and_repeats_itself(docs, none):
-    # Whole documents are taken, so a source that is mostly one very long text can't come near its target.
-    docs = docs.where("text is null or length(text) < 5000")
     plan = mixing.mix_plan(docs, shards=4)
     rows = mixing.taken_words(docs, plan).collect()
-    by_source = {}
+    by_source, free = {}, {}
     for r in rows:
         assert r.taken <= 2 * r.size
         by_source.setdefault(r.source, [r.target, 0, r.source_size])[1] += r.taken
+        if r.taken < 2 * r.size:
+            free.setdefault(r.source, []).append(r.size)
     assert sum(t for t, _, _ in by_source.values()) == pytest.approx(1.5 * sum(r.size for r in rows))
-    assert all(0 <= t - taken <= 0.1 * t + 10 for t, taken, _ in by_source.values())
+    # Whole documents are taken, so a source that is mostly one very long text may end where none of the others is left.
+    long = {r.source for r in rows if r.size > 5000}
+    assert len(long) == 2 and all(0 <= t - taken <= 0.1 * t + 10 for source, (t, taken, _) in by_source.items() if source not in long)
+    assert all(0 <= t - taken < min(free.get(source, [math.inf])) + 1e-4 * t for source, (t, taken, _) in by_source.items())
     drawn = mixing.draw_mix(docs, plan)
     assert drawn.columns == docs.columns and drawn.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(r.taken for r in rows)
     assert sorted(map(str, rows)) == sorted(map(str, mixing.taken_words(docs, mixing.mix_plan(docs, shards=4)).collect()))
     assert mixing.taken_words(none, mixing.mix_plan(none)).count() == 0
 
 
+def test_small_documents_fill_the_gap_before_a_long_one(spark):
+    # In each source one document holds a third of the words.
+    sizes = [(s, 1000 if k == 0 else 5 + k % 41) for s in range(24) for k in range(90)]
+    rows = [(i, f"s{s}", "w " * n) for i, (s, n) in enumerate(sizes)]
+    frame = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    for share in (0.4, 0.8, 1.7):
+        plan = mixing.mix_plan(frame, weights=(1,), share=share, shards=4)
+        got = mixing.taken_words(frame, plan).groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
+        assert len(got) == 24 and all(0.99 * r.target <= r.taken <= r.target for r in got)
+
+
 def test_language_of_new_texts(spark, none):
     # Two made-up languages with letters of their own, and texts without any.
     rows = [(i, (["abra kada bra", "zumo olu tuzu"][i % 2] + " ") * (1 + i % 5), ["left", "right"][i % 2]) for i in range(60)]
