@@ -45,9 +45,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without the passages of 50 words that an earlier one holds."""
+    """What is left of every document without the passages of 50 words that an earlier one holds.
+
+    The checksum is that of the kept words joined by one space.
+    """
     kept = repeats.remove_repeats(_read(spark, folder, "documents"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

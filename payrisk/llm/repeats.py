@@ -19,6 +19,7 @@ often it occurs there.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -63,6 +64,26 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - width + length], values[width - length:]) if width > length else values
 
 
+def _without(text: bytes, gone: np.ndarray) -> bytes:
+    """The text without the words marked in ``gone``; everything between the others stays as it is.
+
+    A cut leaves the line breaks before or after it, whichever are more, and the next line's indent.
+    """
+    if gone.all():
+        return b""
+    spans = [m.span() for m in re.finditer(rb"\S+", text)]
+    edges = np.flatnonzero(np.diff(np.r_[False, gone, False])).tolist()
+    out, done = [], 0
+    for a, b in zip(edges[::2], edges[1::2]):
+        before = text[spans[a - 1][1] if a else 0:spans[a][0]]
+        after = text[spans[b - 1][1]:spans[b][0] if b < len(spans) else len(text)]
+        breaks = after if a and after.count(b"\n") > before.count(b"\n") else before
+        between = breaks[:breaks.rfind(b"\n") + 1] + after[after.rfind(b"\n") + 1:] if b"\n" in after else before
+        out += [text[done:spans[a][0] - len(before)], after if b == len(spans) else between]
+        done = spans[b - 1][1] + len(after)
+    return b"".join([*out, text[done:]])
+
+
 class _Block:
     """The words of a block's documents, end to end."""
 
@@ -115,8 +136,8 @@ class _Block:
 def remove_repeats(docs: DataFrame, window: int = 50, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cut every passage of ``window`` words that a document with a smaller id holds as well.
 
-    Returns doc_id, the ``carry`` columns, text (the kept words joined by one
-    space), n_words and n_removed. Passages are judged on the texts as given.
+    Returns doc_id, the ``carry`` columns, text (with its line breaks and
+    indents; unchanged if nothing was cut), n_words and n_removed. Passages are judged on the texts as given.
     Null texts have no words; rows without an id come after all others, and
     rows that share an id count as one document, so they don't empty each other.
     """
@@ -175,10 +196,10 @@ def remove_repeats(docs: DataFrame, window: int = 50, carry: tuple[str, ...] = (
             drop[hit + window] -= 1
         dropped = np.cumsum(drop)[:-1] > 0
         out, n_removed = [], []
-        for words, end in zip(texts.words, texts.ends.tolist()):
-            gone = dropped[end - len(words):end]
+        for text, size, end in zip(table.column("text").cast(pa.binary()).to_pylist(), texts.sizes.tolist(), texts.ends.tolist()):
+            gone = dropped[end - size:end]
             n_removed.append(int(gone.sum()))
-            out.append(b" ".join(words if not n_removed[-1] else [words[k] for k in np.flatnonzero(~gone).tolist()]))
+            out.append(_without(text, gone) if n_removed[-1] else text)
         return pa.table({"doc_id": table.column("doc_id"), "carried": table.column("carried"),
                          "text": pa.array(out, pa.binary()).cast(pa.string()), "n_words": texts.sizes,
                          "n_removed": pa.array(n_removed, pa.int64())})

@@ -33,11 +33,21 @@ def test_repeated_passages_go_from_all_but_the_first_document(docs, none, texts)
         gone = {k + j for k in range(len(own) - 49) if first[tuple(own[k:k + 50])] < i for j in range(50)}
         expected.append((i, " ".join(w for k, w in enumerate(own) if k not in gone), len(own), len(gone)))
     got = repeats.remove_repeats(docs, carry=("lang",))
-    assert sorted((r.doc_id, r.text, r.n_words, r.n_removed) for r in got.collect()) == sorted(expected)
+    rows = got.collect()
+    assert sorted((r.doc_id, " ".join(words(r.text)), r.n_words, r.n_removed) for r in rows) == sorted(expected)
+    assert all(r.text == dict(texts)[r.doc_id] for r in rows if not r.n_removed)
     assert sum(e[3] for e in expected) > 11_000 and got.columns == ["doc_id", "lang", "text", "n_words", "n_removed"]
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_cuts_leave_line_breaks_and_indents(spark):
+    passage = " ".join(f"p{k}" for k in range(50))
+    rows = [(1, passage), (2, f"def f():\n\treturn  1\n\n{passage}\n    last line\n"), (3, f"One {passage}\n\nTwo\n"), (4, f"  {passage} Three\n{passage}\n"),
+            (5, "untouched\n\n\ttext \n"), (6, f" {passage}\n")]
+    got = {r.doc_id: r.text for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: passage, 2: "def f():\n\treturn  1\n\n    last line\n", 3: "One\n\nTwo\n", 4: "  Three\n", 5: rows[4][1], 6: ""}
+
+
 def test_token_ids_equal_those_of_whole_texts_and_decode_to_them(docs, none, texts):
     ranks = tokenizer.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     whole = tiktoken.Encoding("whole", pat_str=tokenizer.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
