@@ -10,13 +10,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from payrisk.session import build_session
 
-TABLES = ("users", "accounts", "payment_methods", "transfers", "fraud_log", "transfer_requests")
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -46,13 +43,6 @@ def odd_dir() -> str:
     return path
 
 
-def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="payrisk-test-")

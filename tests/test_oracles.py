@@ -12,8 +12,7 @@ from payrisk.plans import alerts, behaviour, investigations, network, profile, s
 from payrisk.sources import cleaning, tables, writer
 from payrisk.streaming import streams, velocity
 
-from conftest import duck_views
-from helpers import as_bag
+from helpers import as_bag, duck_views
 
 MODULES = (rules, integrity, ledger, alerts, behaviour, investigations, network, profile, scoring, sequences,
            cleaning, tables, writer, streams, tracing, velocity)
