@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import embeddings, language, language_model, licenses, mixing, quality, repeats, simhash, tokenizer, toxicity
+from payrisk.llm import embeddings, language, language_model, licenses, lines, mixing, quality, repeats, simhash, tokenizer, toxicity
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -92,3 +92,9 @@ def near_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of every vector."""
     return embeddings.near_vectors(_read(spark, folder, "embeddings"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that an earlier one holds."""
+    return lines.drop_repeated_lines(_read(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
