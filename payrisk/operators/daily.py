@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payrisk import schema as S
 from payrisk.functions.facts import wall_time
-from payrisk.operators.ledger import process_payments
+from payrisk.operators.ledger import process_payments, standing_alerts
 
 SUMMARY = "day date, requests long, posted long, posted_amount decimal(22,2), new_alerts long, newly_blocked long"
 
@@ -25,7 +25,11 @@ def _on(day: date | None) -> Column:
 
 def run_daily_batches(requests: DataFrame, a: DataFrame, pm: DataFrame, t: DataFrame, f: DataFrame, out: str,
                       start: date | None = None) -> DataFrame:
-    """Run each day's requests on what the days before left; one summary row per day.
+    """Run each day's requests on what the day before left; one summary row per day.
+
+    The history is read once, for the alerts standing against each sender;
+    after that, a day reads its own requests and the accounts and standing
+    alerts of the day before.
 
     Requests without a time form a last batch. Every day writes its outcomes,
     transfers, alerts and account snapshot under its own name in ``out``, and
@@ -43,12 +47,12 @@ def run_daily_batches(requests: DataFrame, a: DataFrame, pm: DataFrame, t: DataF
     for k, day in enumerate(days):
         if start and day and day < start:
             continue
-        accounts, transfers, alerts = a, t, f
         if k:
             accounts = spark.read.schema(a.schema).parquet(written("accounts", k)[-1])
-            transfers = t.unionByName(spark.read.schema(t.schema).parquet(*written("transfers", k)))
-            alerts = f.unionByName(spark.read.schema(f.schema).parquet(*written("fraud_log", k)))
-        done = process_payments(requests.where(_on(day)), accounts, pm, transfers, alerts, out, names[k])
+            standing = spark.read.parquet(written("standing_alerts", k)[-1])
+        else:
+            accounts, standing = a, standing_alerts(t, f)
+        done = process_payments(requests.where(_on(day)), accounts, pm, standing, out, names[k])
         posted = done.transfers.agg(F.count(F.lit(1)), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)")).first()
         opened = accounts.where(~F.col("account_status").eqNullSafe(S.BLOCKED)).select("account_id")
         blocked = done.accounts.where(F.col("account_status") == S.BLOCKED).join(opened, "account_id", "left_semi").count()

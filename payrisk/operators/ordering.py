@@ -15,9 +15,12 @@ storage and survives the loss of an executor.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,39 +99,56 @@ def with_previous(df: DataFrame, group: str | None, order: Sequence[Column],
     return joined.drop("_prev_group")
 
 
-def with_next_marked(df: DataFrame, group: str, key: str, mark: str, name: str,
-                     partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the smallest ``key`` at or after the row's own among the
-    rows of its ``group`` for which ``mark`` is true; NULL without one.
+def running_sums(df: DataFrame, group: str, key: str, values: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Replace each column in ``values`` by its sum over the earlier rows of the row's ``group``, in the order of ``key``.
 
-    ``group`` and ``key`` are whole numbers. Rows are range-partitioned on both,
-    so a busy group is spread over tasks. Each task looks ahead within its own
-    rows; where a group goes on in the next partitions, the first marked key
-    there comes from a table of one row per partition.
+    All of these columns are whole numbers without nulls. Rows are
+    range-partitioned on group and key, so a busy group is spread over tasks;
+    a task starts a group that began earlier with the sum of what came before,
+    from a table of one row per partition.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = (df.repartitionByRange(_partitions(df, partitions), group, key)
-             .withColumn("_part", F.spark_partition_id()).checkpoint())
-    marked = F.when(F.col(mark), F.col(key))
-    # One row per partition is broadcast here, collected, and broadcast again below.
-    ends = parts.groupBy("_part").agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
-    edges = (parts.join(F.broadcast(ends), "_part").groupBy("_part", "_first", "_last")
-             .agg(F.min(F.when(F.col(group) == F.col("_first"), marked)).alias("_key")).collect())
-    opening, ahead = None, []
-    for part, first, last, marked_key in sorted(edges, reverse=True):
-        if opening and opening[0] == last:
-            ahead.append((part, last, opening[1]))
-        if marked_key is not None:
-            opening = (first, marked_key)
-        elif first != last or not opening or opening[0] != first:
-            opening = None
-    following = spark.createDataFrame(ahead, f"_part int, {group} long, _ahead long")
-    later = (Window.partitionBy("_part", group).orderBy(F.desc(key))
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (parts.withColumn(name, F.min(marked).over(later))
-            .join(F.broadcast(following), ["_part", group], "left")
-            .select(*df.columns, F.coalesce(name, "_ahead").alias(name)))
+    ensure_checkpoint_dir(df.sparkSession)
+    rest = [c for c in df.columns if c not in (group, *values)]
+    ranged = (df.select(group, *values, *rest).repartitionByRange(_partitions(df, partitions), group, key).sortWithinPartitions(group, key)
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
+
+    def scan(batches: Iterator[pa.RecordBatch], open_: dict[int, tuple]) -> Iterator[tuple]:
+        """Each batch with its groups, the sums before each row and those at the end of its last group."""
+        last, total = None, np.zeros(len(values), np.int64)
+        for batch in filter(len, batches):
+            groups = batch.column(group).to_numpy()
+            if last is None:
+                last, total = open_.get(batch.column("_part")[0].as_py(), (None, total))
+            own = np.array([batch.column(c).to_numpy() for c in values])
+            starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
+            sums = np.cumsum(own, axis=1)
+            before = sums - own
+            offset = before[:, starts]
+            if last == groups[0]:
+                offset[:, 0] -= total
+            before -= np.repeat(offset, np.diff(np.r_[starts, len(groups)]), axis=1)
+            last, total = int(groups[-1]), before[:, -1] + own[:, -1]
+            yield batch, groups, before, total
+
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = None
+        for batch, groups, _, total in scan(batches, {}):
+            first = int(groups[0]) if first is None else first
+        if first is not None:
+            yield pa.RecordBatch.from_pylist([{"part": batch.column("_part")[0].as_py(), "first": first, "last": int(groups[-1]), "total": total.tolist()}])
+
+    open_, last, total = {}, None, None
+    for part, first, end, own in sorted(ranged.mapInArrow(edges, "part long, first long, last long, total array<long>").collect()):
+        if first == last:
+            open_[part] = (last, total)
+        total = np.array(own) + (total if last == first == end else 0)
+        last = end
+
+    def before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, _, sums, _ in scan(batches, open_):
+            yield pa.RecordBatch.from_arrays([batch.column(group), *map(pa.array, sums), *(batch.column(c) for c in rest)], [group, *values, *rest])
+
+    return ranged.mapInArrow(before, ranged.drop("_part").schema)
 
 
 def trailing_mean(df: DataFrame, order: Sequence[Column], value: str, key: str,

@@ -141,26 +141,20 @@ def start_payment_stream(requests: DataFrame, a: DataFrame, pm: DataFrame, t: Da
                          f: DataFrame, out_root: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Run :func:`payrisk.operators.ledger.process_payments` on each arriving
-    batch of requests. Each batch starts from the account snapshot the
-    previous batch wrote and from the history plus all earlier batches'
-    transfers and alerts, so blocks made in one batch affect the next. A
-    replayed epoch overwrites its own outputs.
+    batch of requests. Each batch starts from the accounts and the standing
+    alerts that the previous one wrote, so blocks made in one batch affect the
+    next; the history is read for the first batch only. A replayed epoch
+    overwrites its own outputs.
     """
     spark = requests.sparkSession
 
     def run_batch(batch: DataFrame, epoch_id: int) -> None:
-        earlier = [b for b in written_batches(spark, f"{out_root}/accounts") if b < epoch_id]
-        accounts = a
-        if earlier:
-            accounts = spark.read.parquet(f"{out_root}/accounts/batch_id={batch_label(max(earlier))}")
-        history_t, history_f = t, f
-        if earlier:
-            history_t = t.unionByName(_earlier(spark, f"{out_root}/transfers", epoch_id)
-                                      .select(*t.columns))
-            history_f = f.unionByName(_earlier(spark, f"{out_root}/fraud_log", epoch_id)
-                                      .select(*f.columns))
-        ledger.process_payments(batch, accounts, pm, history_t, history_f,
-                                out_root, batch_label(epoch_id))
+        if epoch_id:
+            last = f"batch_id={batch_label(epoch_id - 1)}"
+            accounts, standing = (spark.read.parquet(f"{out_root}/{table}/{last}") for table in ("accounts", "standing_alerts"))
+        else:
+            accounts, standing = a, ledger.standing_alerts(t, f)
+        ledger.process_payments(batch, accounts, pm, standing, out_root, batch_label(epoch_id))
 
     writer = (requests.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(run_batch))
@@ -185,11 +179,6 @@ def written_batches(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(r["batch_id"]) for r in rows)
 
 
-def _earlier(spark: SparkSession, folder: str, epoch_id: int) -> DataFrame:
-    return (spark.read.parquet(folder)
-            .where(F.col("batch_id").cast("long") < epoch_id).drop("batch_id"))
-
-
 def latest_accounts(spark: SparkSession, out_root: str) -> DataFrame:
     """The account snapshot written by the last committed epoch."""
     batches = written_batches(spark, f"{out_root}/accounts")

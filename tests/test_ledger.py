@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from payrisk import schema as S
-from payrisk.operators import ledger
-from payrisk.operators.ordering import number_rows
+from payrisk.operators import ledger, settlement
+from payrisk.operators.ordering import number_rows, running_sums
 
 M = Decimal("0.01")
 
@@ -49,9 +51,9 @@ def frames(spark, requests, balances, methods):
     return reqs, accs, pms
 
 
-def outcomes(spark, requests, balances, methods):
+def outcomes(spark, requests, balances, methods, **how):
     reqs, accs, pms = frames(spark, requests, balances, methods)
-    return {r["request_id"]: r["outcome"] for r in ledger.settle_transfers(reqs, accs, pms).collect()}
+    return {r["request_id"]: r["outcome"] for r in settlement.settle_transfers(reqs, accs, pms, **how).collect()}
 
 
 def test_balance_of_100_then_80_50_20(spark):
@@ -100,11 +102,60 @@ def test_settlement_equals_serial_run(spark, reqs, opening):
     requests = [((i * 7919) % 1000 + 1, s, r, amt, 9) for i, (s, r, amt) in enumerate(reqs)]
     expected, final = serial(requests, balances, {9})
     assert outcomes(spark, requests, balances, [9]) == expected
+    assert outcomes(spark, requests, balances, [9], single_pass=0) == expected
     reqs_df, accs, pms = frames(spark, requests, balances, [9])
     posted = {r["account_id"]: r["balance"] for r in ledger.post_transfers(reqs_df, accs, pms).accounts.collect()}
     assert posted == {k: (None if v is None else v.quantize(M)) for k, v in final.items()}
 
 
+@pytest.mark.parametrize("single_pass", [settlement.SINGLE_PASS, 10])
+def test_a_chain_of_a_thousand_payments_stands_or_falls_with_the_first(spark, single_pass):
+    chain = [(k, k, k + 1, Decimal(50), 9) for k in range(1, 1001)]
+    balances = {k: Decimal(0) for k in range(2, 1002)}
+    for first, want in ((Decimal(50), "SUCCESS"), (Decimal("49.99"), "INSUFFICIENT_BALANCE")):
+        assert set(outcomes(spark, chain, {1: first} | balances, [9], single_pass=single_pass).values()) == {want}
+
+
+def test_a_busy_account_is_decided_up_to_its_shortfall_by_bounds(spark, monkeypatch):
+    # Account 1 sends half of all requests and runs dry at the end; the others pay back now and then.
+    rng = random.Random(2)
+    requests = [(k, 1 if k % 2 else rng.randint(2, 60), rng.randint(1, 60), Decimal(rng.randint(0, 5000)) / 100, 9) for k in range(4000)]
+    balances = {k: Decimal(20) for k in range(1, 61)} | {1: Decimal(45000)}
+    expected, _ = serial(requests, balances, {9})
+    left = []
+    grouped = settlement._with_groups
+    monkeypatch.setattr(settlement, "_with_groups", lambda rows: left.append(rows.where("sender = 1").count()) or grouped(rows))
+    assert outcomes(spark, requests, balances, [9], single_pass=0) == expected
+    assert "INSUFFICIENT_BALANCE" in {expected[k] for k, sender, *_ in requests if sender == 1} and left[0] < 200
+
+
+def test_running_sums_go_on_across_partitions(spark):
+    rng = random.Random(1)
+    rows = [(rng.choice((1, 1, 1, 2, 3, 9)), k, rng.randint(-5, 9), "kept") for k in range(1000)]
+    for partitions in (1, 7, 40):
+        frame = spark.createDataFrame(rows, "g long, k long, v long, note string")
+        got = {(r.g, r.k): (r.v, r.note) for r in running_sums(frame, "g", "k", ["v"], partitions).collect()}
+        assert got == {(g, k): (sum(v for h, j, v, _ in rows if h == g and j < k), "kept") for g, k, _, _ in rows}
+
+
+def test_standing_alerts_follow_the_history(spark):
+    t = [(10, 1, 2), (11, 1, 2), (12, 3, 2)]
+    later = [(20, 1, 2), (21, 4, 2)]
+    f = [(1001, 10), (1002, 10), (1101, 11), (2001, 20), (9901, 99)]           # 20 is posted later, 99 never
+    new = [(2101, 21), (2102, 21)]
+
+    def transfers(rows):
+        return spark.createDataFrame([(i, s, r, 5, Decimal(1), "SUCCESS", None) for i, s, r in rows], S.TRANSFERS)
+
+    def alerts(rows):
+        return spark.createDataFrame([(i, txn, "x", None, "Pending") for i, txn in rows], S.FRAUD_LOG)
+    before = ledger.standing_alerts(transfers(t + t), alerts(f + f))
+    assert sorted(before.collect(), key=str) == sorted([(1, None, 3), (None, 20, 1), (None, 99, 1)], key=str)
+    after = ledger.add_alerts(before, transfers(later), alerts(new)).collect()
+    whole = ledger.standing_alerts(transfers(t + later), alerts(f + new)).collect()
+    assert sorted(after, key=str) == sorted(whole, key=str) and (1, None, 4) in after
+
+
 def test_blocking_is_idempotent_and_never_unblocks(spark):
     accs = spark.createDataFrame([(1, 1, Decimal("1.00"), "BLOCKED"), (2, 1, Decimal("1.00"), None),
                                   (3, 1, Decimal("1.00"), "active")], S.ACCOUNTS)
