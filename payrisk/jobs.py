@@ -17,11 +17,11 @@ from payrisk.operators import daily, integrity, ledger, rules
 from payrisk.plans import alerts, behaviour, forecast, investigations, network, profile, scoring, sequences, tracing
 from payrisk.session import shared_folder
 from payrisk.sources import cleaning, tables as sources, writer
-from payrisk.sources.tables import Tables, read_tables
+from payrisk.sources.tables import StoredTables, read_tables
 from payrisk.streaming import streams, velocity
 
 
-def _t(spark: SparkSession, root: str) -> Tables:
+def _t(spark: SparkSession, root: str) -> StoredTables:
     return read_tables(spark, root)
 
 

@@ -9,7 +9,7 @@ strings are read as NULL.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,13 +45,20 @@ def conform(df: DataFrame, declared: StructType, defaults: dict | None = None) -
     return df.select(*cols)
 
 
+def _stored(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether any file under ``path`` has ``column``. Mostly, the first one looked at does."""
+    return any(column in spark.read.option("mergeSchema", merged).parquet(path).columns for merged in (False, True))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema and defaults."""
-    declared = S.SCHEMAS[name]
-    # Files may differ in columns; a default must not hide what some of them store.
-    merged = name in S.DEFAULTS
-    raw = spark.read.option("mergeSchema", merged).parquet(table_path(root, name))
-    return conform(raw, declared, S.DEFAULTS.get(name))
+    """Read one stored table with its declared schema and defaults.
+
+    Files may differ in columns: each file gives what it holds, and NULL for
+    the rest. A default applies only if no file holds the column.
+    """
+    declared, path = S.SCHEMAS[name], table_path(root, name)
+    defaults = {column: value for column, value in S.DEFAULTS.get(name, {}).items() if not _stored(spark, path, column)}
+    return conform(spark.read.schema(declared).parquet(path).drop(*defaults), declared, defaults)
 
 
 @dataclass(frozen=True)
@@ -65,26 +72,27 @@ class Tables:
     fraud_log: DataFrame
     transfer_requests: DataFrame | None = None
 
-    def with_(self, **changes) -> "Tables":
-        """A copy with some tables replaced."""
-        return replace(self, **changes)
 
-    def as_dict(self) -> dict[str, DataFrame]:
-        out = {name: getattr(self, name) for name in S.LEDGER_TABLES}
-        if self.transfer_requests is not None:
-            out["transfer_requests"] = self.transfer_requests
-        return out
+class StoredTables:
+    """The tables stored under ``root``; each is looked up when it is first used."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root = spark, root
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in S.SCHEMAS:
+            raise AttributeError(name)
+        table = read_table(self._spark, self._root, name)
+        setattr(self, name, table)
+        return table
 
 
-def read_tables(spark: SparkSession, root: str, with_requests: bool = True) -> Tables:
-    """Read the five ledger tables (and the request batch) under ``root``."""
-    loaded = {name: read_table(spark, root, name) for name in S.LEDGER_TABLES}
-    if with_requests:
-        loaded["transfer_requests"] = read_table(spark, root, "transfer_requests")
-    return Tables(**loaded)
+def read_tables(spark: SparkSession, root: str) -> StoredTables:
+    """The five ledger tables and the request batch under ``root``."""
+    return StoredTables(spark, root)
 
 
-def load_report(tables: Tables) -> DataFrame:
+def load_report(tables: Tables | StoredTables) -> DataFrame:
     """One row per ledger table: stored rows, money total and NULL text cells.
 
     ``row_count`` counts every stored row, replays included. ``amount_total``

@@ -6,9 +6,13 @@ import os
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from payrisk import schema as S
 from payrisk.sources import cleaning, writer
-from payrisk.sources.tables import Tables, conform, load_report, read_table, read_tables
+from payrisk.sources.tables import Tables, conform, load_report, read_table
+
+from helpers import as_bag
 
 
 def test_defaults_fill_only_absent_columns(spark, scratch):
@@ -75,18 +79,40 @@ def test_load_report_counts_rows_and_null_texts(spark):
     assert report["fraud_log"] == (2, None, 2)
 
 
-def test_a_default_does_not_hide_what_other_files_store(spark, tmp_path):
-    # Two made-up files; only one of them has the status column.
-    for n, rows, columns in ((0, [(1, 1)], "account_id long, user_id long"),
-                             (1, [(2, 2, "BLOCKED")], "account_id long, user_id long, account_status string")):
-        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(str(tmp_path / "accounts.parquet"))
-    got = read_table(spark, str(tmp_path), "accounts")
-    assert {r.account_id: r.account_status for r in got.collect()} == {1: None, 2: "BLOCKED"}
-
-
-def test_a_new_version_keeps_the_earlier_one(spark, small_dir, tmp_path):
-    tables = read_tables(spark, small_dir)
-    count = tables.transfers.count()
-    for version, times in (("a", 1), ("b", 2), ("b", 2)):
-        written = writer.write_tables(tables, str(tmp_path), version)
-        assert {r.table_name: r.row_count for r in written.collect()}["transfers"] == times * count
+@pytest.mark.parametrize("name", sorted(S.SCHEMAS))
+@pytest.mark.parametrize("narrow_first", [True, False])
+def test_files_that_differ_in_columns_lose_nothing(spark, odd_dir, tmp_path, name, narrow_first):
+    # The stored rows in two files, one of which has only the key column.
+    stored = read_table(spark, odd_dir, name)
+    narrow = stored.select(stored.columns[0])
+    for part in (narrow, stored) if narrow_first else (stored, narrow):
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+    got = read_table(spark, str(tmp_path), name)
+    assert got.schema == stored.schema
+    empty = [(r[0], *[None] * (len(stored.columns) - 1)) for r in narrow.collect()]
+    assert as_bag(got.collect()) == as_bag([*stored.collect(), *empty])
+
+
+def test_versions_add_up_and_a_stopped_rerun_changes_nothing(spark, scratch):
+    x, out = _tables(spark), os.path.join(scratch, "tables")
+    half = Tables(x.users, x.accounts.where("account_id = 10"), x.payment_methods, x.transfers.where("txn_id < 3"), x.fraud_log.where("false"))
+
+    def counts(tables):
+        return tables.accounts.count(), tables.transfers.count(), tables.fraud_log.count()
+    writer.write_tables(x, out, "a")
+    assert {r.table_name: r.row_count for r in writer.write_tables(half, out, "b").collect()} == {"accounts": 1, "transfers": 3, "fraud_log": 0}
+    assert counts(writer.read_version(spark, out, "a")) == (2, 6, 2)
+    assert counts(writer.read_written(spark, out)) == (1, 9, 2)
+
+    # A rerun that stops while it writes the accounts, and one that comes through.
+    class Stops:
+        transfers, fraud_log = half.transfers, half.fraud_log
+
+        @property
+        def accounts(self):
+            raise KeyboardInterrupt
+    with pytest.raises(KeyboardInterrupt):
+        writer.write_tables(Stops(), out, "a")
+    assert counts(writer.read_written(spark, out)) == (1, 9, 2)
+    writer.write_tables(half, out, "a")
+    assert counts(writer.read_written(spark, out)) == (1, 6, 0)
