@@ -21,8 +21,10 @@ from typing import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from payrisk.session import ensure_checkpoint_dir
 
@@ -76,27 +78,68 @@ def number_rows(df: DataFrame, order: Sequence[Column], partitions: int | None =
     return Numbered(frame, base)
 
 
-def with_previous(df: DataFrame, group: str | None, order: Sequence[Column],
-                  carry: Sequence[str], partitions: int | None = None) -> DataFrame:
+def with_previous(df: DataFrame, group: str | None, order: Sequence[Column], carry: Sequence[str], *, key: str, steps: int = 1,
+                  partitions: int | None = None) -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``carry``: the value of the row just
     before in ``order`` within the same ``group`` (NULL for a group's first row).
+    With several ``steps``, ``prev<k>_<c>`` is the value ``k`` rows before.
 
-    The predecessor is found by an equi-join on position, which is uniform,
-    so a sender holding a third of all rows costs no more than any other.
+    ``order`` ends with ``key``. Rows that are equal in ``key`` are copies, so
+    they lie next to each other, and one of them stays; no shuffle is needed to
+    remove them first. Rows are range-partitioned on group and order, which
+    splits a busy group, and each task reads its sorted rows as a stream. What
+    came before its first row is handed to it: a few rows per partition.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     full = ([F.col(group).asc()] if group else []) + list(order)
-    numbered = number_rows(df, full, partitions).frame
-    prev_cols = [F.col(c).alias(f"prev_{c}") for c in carry]
-    if group:
-        prev_cols.append(F.col(group).alias("_prev_group"))
-    prev = numbered.select((F.col(ORD) + 1).alias(ORD), *prev_cols)
-    joined = numbered.join(prev, ORD, "left")
-    if group:
-        same = F.col("_prev_group") == F.col(group)
-        joined = joined.select(
-            *df.columns, ORD,
-            *[F.when(same, F.col(f"prev_{c}")).alias(f"prev_{c}") for c in carry])
-    return joined.drop("_prev_group")
+    ranged = (df.repartitionByRange(_partitions(df, partitions), *full).sortWithinPartitions(*full)
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
+
+    def distinct(batches: Iterator[pa.RecordBatch], earlier: dict[int, pa.Table]) -> Iterator[tuple[pa.Table, pa.Table]]:
+        """The distinct rows of each batch, and these with up to ``steps`` rows before them."""
+        held = None
+        for batch in filter(len, batches):
+            rows = pa.Table.from_batches([batch])
+            held = earlier.get(batch.column("_part")[0].as_py(), rows[:0]) if held is None else held
+            keys = rows.column(key).to_numpy()
+            new = np.r_[not len(held) or held.column(key)[-1].as_py() != keys[0], keys[1:] != keys[:-1]]
+            rows = rows.filter(pa.array(new))
+            whole = pa.concat_tables([held, rows])
+            held = whole[max(0, len(whole) - steps):]
+            yield rows, whole
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole = None
+        for _, whole in distinct(batches, {}):
+            pass
+        if whole is not None:
+            yield from whole[max(0, len(whole) - steps):].combine_chunks().to_batches()
+
+    last = ranged.mapInArrow(ends, ranged.schema).toArrow()
+    # The rows before each partition, by its number; copies may lie on both sides of a border.
+    parts, keys = last.column("_part").to_numpy(), last.column(key).to_numpy()
+    new = np.r_[True, keys[1:] != keys[:-1]][:len(keys)]
+    earlier = {int(part): last[:at].filter(pa.array(new[:at]))[-steps:] for part, at in zip(*np.unique(parts, return_index=True)) if at}
+
+    names = {(k, c): f"prev{k if steps > 1 else ''}_{c}" for k in range(1, steps + 1) for c in carry}
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, whole in distinct(batches, earlier):
+            before = len(whole) - len(rows)
+
+            def shifted(column: str, k: int) -> pa.Array:
+                values = whole.column(column)
+                missing = pa.nulls(min(len(rows), max(0, k - before)), values.type)
+                return pa.chunked_array([missing, *values[max(0, before - k):max(0, len(whole) - k)].chunks], values.type).combine_chunks()
+            for (k, c), name in names.items():
+                value = shifted(c, k)
+                if group:
+                    value = pc.if_else(pc.equal(shifted(group, k), rows.column(group).combine_chunks()), value, pa.scalar(None, value.type))
+                rows = rows.append_column(name, value)
+            yield from rows.drop_columns("_part").combine_chunks().to_batches()
+
+    schema = ranged.drop("_part").select("*", *(F.col(c).alias(name) for (_, c), name in names.items())).schema
+    return ranged.mapInArrow(add, StructType([StructField(f.name, f.dataType) for f in schema]))
 
 
 def running_sums(df: DataFrame, group: str, key: str, values: Sequence[str], partitions: int | None = None) -> DataFrame:
@@ -154,28 +197,13 @@ def running_sums(df: DataFrame, group: str, key: str, values: Sequence[str], par
 def trailing_mean(df: DataFrame, order: Sequence[Column], value: str, key: str,
                   rows: int = 3, partitions: int | None = None) -> DataFrame:
     """``(key, value, rolling_avg)``: mean of ``value`` over each row and up to
-    ``rows - 1`` rows before it in the global ``order``.
-
-    Each row sends its value to its own position and the next ``rows - 1``
-    positions; one aggregation by position then yields every window. Neighbours
-    mostly share a range partition, so the partial aggregation absorbs most of
-    the fan-out before the shuffle.
+    ``rows - 1`` rows before it in the global ``order``; rows equal in ``key`` count once.
     """
-    numbered = number_rows(df, order, partitions)
-    spread = numbered.frame.select(
-        key, value, F.col(ORD),
-        F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("_lag"))
-    spread = spread.withColumn("_target", F.col(ORD) + F.col("_lag"))
-    windows = spread.groupBy("_target").agg(
-        F.sum(value).alias("_sum"),
-        F.count(F.lit(1)).alias("_cnt"),
-        F.max(F.when(F.col("_lag") == 0, F.col(key))).alias(key),
-        F.max(F.when(F.col("_lag") == 0, F.col(value))).alias(value),
-        F.max((F.col("_lag") == 0).cast("int")).alias("_own"))
-    return windows.where(F.col("_own") == 1).select(
-        key, value,
-        (F.col("_sum").cast("double") / F.col("_cnt")).alias("rolling_avg"))
-
+    seen = with_previous(df, None, order, [value, key], key=key, steps=rows - 1, partitions=partitions)
+    before = range(1, rows)
+    total = sum((F.coalesce(f"prev{k}_{value}", F.lit(0)) for k in before), F.coalesce(value, F.lit(0)))
+    count = sum((F.col(f"prev{k}_{key}").isNotNull().cast("int") for k in before), F.lit(1))
+    return seen.select(key, value, (total.cast("double") / count).alias("rolling_avg"))
 
 
 @dataclass(frozen=True)

@@ -9,10 +9,11 @@ from decimal import Decimal
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from payrisk import schema as S
 from payrisk.operators import ledger, settlement
-from payrisk.operators.ordering import number_rows, running_sums
+from payrisk.operators.ordering import number_rows, running_sums, with_previous
 
 M = Decimal("0.01")
 
@@ -138,6 +139,24 @@ def test_running_sums_go_on_across_partitions(spark):
         assert got == {(g, k): (sum(v for h, j, v, _ in rows if h == g and j < k), "kept") for g, k, _, _ in rows}
 
 
+@pytest.mark.parametrize("partitions", [1, 5, 60])
+def test_previous_rows_across_partitions_and_replays(spark, partitions):
+    # Group 1 fills many partitions, and some partitions hold fewer rows than there are steps; every third row is stored twice.
+    rows = [(k, 1 if k % 7 else k, Decimal(k), None if k % 5 == 0 else f"v{k}") for k in range(70)]
+    frame = spark.createDataFrame(rows + rows[::3] + rows[::3], "id long, g long, amount decimal(12,2), v string").repartition(4)
+    one = with_previous(frame, "g", [F.col("id")], ["v"], key="id", partitions=partitions).collect()
+    before = {}
+    want = []
+    for k, g, amount, v in sorted(rows):
+        want.append((k, g, amount, v, before.get(g)))
+        before[g] = v
+    assert sorted(map(tuple, one)) == want
+    two = with_previous(frame.select("id", "v"), None, [F.col("id")], ["v", "id"], key="id", steps=2, partitions=partitions)
+    got = {r.id: [r[f"prev{k}_{c}"] for k in (1, 2) for c in ("v", "id")] for r in two.collect()}
+    assert got == {k: [x for j in (k - 1, k - 2) for x in ((rows[j][3], j) if j >= 0 else (None, None))] for k in range(70)}
+    assert with_previous(frame.where("false"), "g", [F.col("id")], ["v"], key="id").count() == 0
+
+
 def test_standing_alerts_follow_the_history(spark):
     t = [(10, 1, 2), (11, 1, 2), (12, 3, 2)]
     later = [(20, 1, 2), (21, 4, 2)]

@@ -20,8 +20,7 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
 
 
 NO_PYTHON = ["sender_risk_profile", "screen_transactions", "fraud_share_by_user", "circular_transfers",
-             "rolling_average_amount", "back_to_back_transfers", "top_amount_tile", "median_amount",
-             "amount_percent_rank", "key_violations", "row_violations", "transfer_parties"]
+             "top_amount_tile", "median_amount", "amount_percent_rank", "key_violations", "row_violations", "transfer_parties"]
 
 
 @pytest.mark.parametrize("name", NO_PYTHON)
@@ -31,6 +30,13 @@ def test_no_cartesian_product_or_python(spark, small_dir, name):
     assert "Python" not in text and "ArrowEvalPython" not in text
 
 
+@pytest.mark.parametrize("name", ["rolling_average_amount", "back_to_back_transfers"])
+def test_previous_rows_need_no_join_or_further_shuffle(spark, small_dir, name):
+    # The rows are ranged once and then read as a stream by Arrow batches.
+    text = plan(getattr(jobs, name)(spark, small_dir))
+    assert "MapInArrow" in text and "Join" not in text and "Exchange" not in text
+
+
 @pytest.mark.parametrize("name", ["rolling_average_amount", "back_to_back_transfers", "longest_gap",
                                   "rising_amount_senders", "falling_amount_senders", "top_amount_tile",
                                   "median_amount", "last_transfer_alerted"])
