@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.operators import daily, integrity, ledger, rules
-from payrisk.plans import alerts, behaviour, forecast, investigations, network, profile, scoring, sequences, tracing
+from payrisk.plans import alerts, behaviour, forecast, habits, history, investigations, network, profile, scoring, sequences, tracing
 from payrisk.session import shared_folder
 from payrisk.sources import cleaning, tables as sources, writer
 from payrisk.sources.tables import StoredTables, read_tables
@@ -242,6 +242,27 @@ def predict_alerted_senders(spark: SparkSession, root: str, out: str | None = No
     return forecast.predict_alerted_senders(x.transfers, x.fraud_log, _output_folder(spark, "predict_alerted_senders", out))
 
 
+def audit_overdrafts(spark: SparkSession, root: str) -> DataFrame:
+    x = _t(spark, root)
+    return history.audit_overdrafts(x.transfers, x.accounts)
+
+
+def backtest_blocking(spark: SparkSession, root: str) -> DataFrame:
+    x = _t(spark, root)
+    return history.backtest_blocking(x.transfers, x.fraud_log)
+
+
+def open_fraud_cases(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Gather pending alerts into cases; which alert is in which case is kept in ``out``."""
+    x = _t(spark, root)
+    return history.open_fraud_cases(x.fraud_log, x.transfers, _output_folder(spark, "open_fraud_cases", out))
+
+
+def detect_unusual_transfers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Score the latest 30 days against habits learned before; the habits are kept in ``out``."""
+    return habits.detect_unusual_transfers(_t(spark, root).transfers, _output_folder(spark, "detect_unusual_transfers", out))
+
+
 # Behaviour
 
 def micro_transfer_senders(spark: SparkSession, root: str) -> DataFrame:
@@ -456,16 +477,15 @@ def stream_repeat_offenders(spark: SparkSession, root: str, out: str | None = No
     q = streams.start_repeat_offender_stream(source, x.accounts, x.payment_methods,
                                              f"{out}/sink", f"{out}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/sink")
+    return streams.repeat_offenders(spark, f"{out}/sink")
 
 
 def stream_balances(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     x = _t(spark, root)
     out = _output_folder(spark, "stream_balances", out)
     source = streams.read_transfer_stream(spark, sources.table_path(root, "transfers"))
-    q = streams.start_balance_stream(source, x.accounts, f"{out}/sink", f"{out}/checkpoint")
-    q.awaitTermination()
-    return spark.read.parquet(f"{out}/sink")
+    streams.start_balance_stream(source, f"{out}/sink", f"{out}/checkpoint").awaitTermination()
+    return streams.balances(x.accounts, f"{out}/sink")
 
 
 def stream_process_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -142,17 +142,17 @@ def with_previous(df: DataFrame, group: str | None, order: Sequence[Column], car
     return ranged.mapInArrow(add, StructType([StructField(f.name, f.dataType) for f in schema]))
 
 
-def running_sums(df: DataFrame, group: str, key: str, values: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Replace each column in ``values`` by its sum over the earlier rows of the row's ``group``, in the order of ``key``.
+def running_sums(df: DataFrame, group: str, order: Sequence[str], values: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Replace each column in ``values`` by its sum over the earlier rows of the row's ``group``, in ascending ``order``.
 
-    All of these columns are whole numbers without nulls. Rows are
-    range-partitioned on group and key, so a busy group is spread over tasks;
+    ``group`` and ``values`` are whole numbers without nulls, and ``order`` leaves no ties. Rows are
+    range-partitioned on group and order, so a busy group is spread over tasks;
     a task starts a group that began earlier with the sum of what came before,
     from a table of one row per partition.
     """
     ensure_checkpoint_dir(df.sparkSession)
     rest = [c for c in df.columns if c not in (group, *values)]
-    ranged = (df.select(group, *values, *rest).repartitionByRange(_partitions(df, partitions), group, key).sortWithinPartitions(group, key)
+    ranged = (df.select(group, *values, *rest).repartitionByRange(_partitions(df, partitions), group, *order).sortWithinPartitions(group, *order)
               .withColumn("_part", F.spark_partition_id()).checkpoint())
 
     def scan(batches: Iterator[pa.RecordBatch], open_: dict[int, tuple]) -> Iterator[tuple]:

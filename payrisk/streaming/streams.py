@@ -19,7 +19,9 @@ what raised an alert; balances need every transfer id.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,7 @@ from payrisk import schema as S
 from payrisk.operators import ledger
 from payrisk.operators.rules import DEFAULT_RULES, fire_rules, screening_input
 from payrisk.sources.tables import conform
+from payrisk.streaming.snapshots import batch_label, complete_batches, latest_rows, store_changes
 
 
 def stream_source(spark: SparkSession, path: str) -> str:
@@ -73,7 +76,8 @@ def start_alert_stream(transfers: DataFrame, a: DataFrame, pm: DataFrame, sink:
               .outputMode("append"))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_on_disk(transfers.sparkSession):
+        return writer.start()
 
 
 def stream_repeat_offenders(transfers: DataFrame, a: DataFrame, pm: DataFrame) -> DataFrame:
@@ -86,24 +90,54 @@ def stream_repeat_offenders(transfers: DataFrame, a: DataFrame, pm: DataFrame) -
     return alerted.groupBy("sender_account_id").agg(F.sum("alerts").alias("fraud_count"))
 
 
-def _overwrite_snapshot(path: str):
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, on the executors' disks.
+
+    The state holds every transfer id, so it outgrows any memory. With
+    changelog checkpoints a batch uploads what it changed, not all of it.
+    A stream that is resumed keeps the kind of store that it began with.
+    """
+    settings = {"providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+                "rocksdb.changelogCheckpointing.enabled": "true", "rocksdb.boundedMemoryUsage": "true"}
+    names = {f"spark.sql.streaming.stateStore.{name}": value for name, value in settings.items()}
+    before = {name: spark.conf.get(name, None) for name in names}
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def _keep_latest(rows: DataFrame, key: str, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that stores, batch by batch, the rows of a running aggregate that changed."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+        store_changes(batch, sink, epoch_id, key)
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    with state_on_disk(rows.sparkSession):
+        return writer.start()
+
+
+OFFENDERS = "sender_account_id long, fraud_count long"
+DELTAS = "account_id long, delta decimal(22,2)"
 
 
 def start_repeat_offender_stream(transfers: DataFrame, a: DataFrame, pm: DataFrame, sink: str,
                                  checkpoint: str, more_than: int = 1,
                                  available_now: bool = True) -> StreamingQuery:
-    """Keep ``(sender_account_id, fraud_count)`` for senders above ``more_than``
-    current in a parquet snapshot; a rerun batch rewrites the same snapshot."""
+    """Keep the senders above ``more_than`` alerts current under ``sink``, for
+    :func:`repeat_offenders`. A batch writes the senders that it changed."""
     counts = stream_repeat_offenders(transfers, a, pm).where(F.col("fraud_count") > more_than)
-    writer = (counts.writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_overwrite_snapshot(sink)))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _keep_latest(counts, "sender_account_id", sink, checkpoint, available_now)
+
+
+def repeat_offenders(spark: SparkSession, sink: str) -> DataFrame:
+    """``(sender_account_id, fraud_count)`` after the last complete batch."""
+    return latest_rows(spark, sink, "sender_account_id", OFFENDERS)
 
 
 def balance_deltas(transfers: DataFrame) -> DataFrame:
@@ -112,7 +146,7 @@ def balance_deltas(transfers: DataFrame) -> DataFrame:
         F.struct(F.col("sender_account_id").alias("account_id"), (-F.col("amount")).alias("delta")),
         F.struct(F.col("receiver_account_id").alias("account_id"), F.col("amount").alias("delta"))
     )).alias("leg")).select("leg.*")
-    return legs.groupBy("account_id").agg(F.sum("delta").alias("delta"))
+    return legs.groupBy("account_id").agg(F.sum("delta").cast("decimal(22,2)").alias("delta"))
 
 
 def current_balances(a: DataFrame, deltas: DataFrame) -> DataFrame:
@@ -123,18 +157,16 @@ def current_balances(a: DataFrame, deltas: DataFrame) -> DataFrame:
                     .alias("balance")))
 
 
-def start_balance_stream(transfers: DataFrame, a: DataFrame, sink: str, checkpoint: str,
+def start_balance_stream(transfers: DataFrame, sink: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Keep every account's balance current in a parquet snapshot. The
-    running deltas live in the stream's state; each batch joins them to the
-    opening balances and rewrites the snapshot."""
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        current_balances(a, batch).write.mode("overwrite").parquet(sink)
-    writer = (balance_deltas(transfers).writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint).foreachBatch(write))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Keep what accounts gained and lost current under ``sink``, for
+    :func:`balances`. A batch writes the accounts that it changed."""
+    return _keep_latest(balance_deltas(transfers), "account_id", sink, checkpoint, available_now)
+
+
+def balances(a: DataFrame, sink: str) -> DataFrame:
+    """``(account_id, balance)`` of every account after the last complete batch."""
+    return current_balances(a, latest_rows(a.sparkSession, sink, "account_id", DELTAS))
 
 
 def start_payment_stream(requests: DataFrame, a: DataFrame, pm: DataFrame, t: DataFrame,
@@ -163,25 +195,9 @@ def start_payment_stream(requests: DataFrame, a: DataFrame, pm: DataFrame, t: Da
     return writer.start()
 
 
-def batch_label(epoch_id: int) -> str:
-    """Folder label of a stream epoch, zero-padded so labels sort as numbers."""
-    return f"{epoch_id:010d}"
-
-
-def written_batches(spark: SparkSession, folder: str) -> list[int]:
-    """Epoch numbers with a committed output under ``folder`` (one small row per epoch)."""
-    try:
-        rows = spark.read.parquet(folder).select("batch_id").distinct().collect()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-    return sorted(int(r["batch_id"]) for r in rows)
-
-
 def latest_accounts(spark: SparkSession, out_root: str) -> DataFrame:
     """The account snapshot written by the last committed epoch."""
-    batches = written_batches(spark, f"{out_root}/accounts")
+    batches = complete_batches(spark, f"{out_root}/accounts")
     return spark.read.parquet(f"{out_root}/accounts/batch_id={batch_label(batches[-1])}")
 
 

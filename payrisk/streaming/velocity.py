@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from payrisk.streaming.streams import batch_label, written_batches
+from payrisk.streaming.snapshots import batch_label, complete_batches
+from payrisk.streaming.streams import state_on_disk
 
 #: Before any transfer has arrived, every day from here on is open.
 FIRST_DAY = date(1000, 1, 1)
@@ -41,7 +42,7 @@ def start_velocity_stream(transfers: DataFrame, out: str, checkpoint: str, delay
     spark = transfers.sparkSession
 
     def run_batch(batch: DataFrame, epoch_id: int) -> None:
-        earlier = [b for b in written_batches(spark, f"{out}/marks") if b < epoch_id]
+        earlier = [b for b in complete_batches(spark, f"{out}/marks") if b < epoch_id]
         turn, label = len(earlier) % 2, f"batch_id={batch_label(epoch_id)}"
         newest, opened = None, FIRST_DAY
         if earlier:
@@ -69,12 +70,13 @@ def start_velocity_stream(transfers: DataFrame, out: str, checkpoint: str, delay
               .option("checkpointLocation", checkpoint).foreachBatch(run_batch))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def sender_velocity(spark: SparkSession, out: str) -> DataFrame:
     """All days so far: closed ones with their corrections, and open ones."""
-    batches = written_batches(spark, f"{out}/marks")
+    batches = complete_batches(spark, f"{out}/marks")
     if not batches:
         return spark.createDataFrame([], DAYS)
     opened = spark.read.parquet(f"{out}/marks/batch_id={batch_label(batches[-1])}").first()["opened"]

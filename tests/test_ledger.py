@@ -135,7 +135,7 @@ def test_running_sums_go_on_across_partitions(spark):
     rows = [(rng.choice((1, 1, 1, 2, 3, 9)), k, rng.randint(-5, 9), "kept") for k in range(1000)]
     for partitions in (1, 7, 40):
         frame = spark.createDataFrame(rows, "g long, k long, v long, note string")
-        got = {(r.g, r.k): (r.v, r.note) for r in running_sums(frame, "g", "k", ["v"], partitions).collect()}
+        got = {(r.g, r.k): (r.v, r.note) for r in running_sums(frame, "g", ["k"], ["v"], partitions).collect()}
         assert got == {(g, k): (sum(v for h, j, v, _ in rows if h == g and j < k), "kept") for g, k, _, _ in rows}
 
 

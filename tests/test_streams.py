@@ -16,7 +16,7 @@ from payrisk.operators.rules import screen_transactions
 from payrisk.plans.network import account_flows
 from payrisk.plans.alerts import sender_alert_counts
 from payrisk.sources.tables import read_tables
-from payrisk.streaming import streams
+from payrisk.streaming import snapshots, streams
 
 from helpers import as_bag
 
@@ -70,24 +70,40 @@ def test_repeat_offender_stream_equals_batch_counts(spark, odd_dir, scratch):
                                                               sink, ckpt))
     alerts = screen_transactions(x.transfers, x.accounts, x.payment_methods)
     expected = sender_alert_counts(x.transfers, alerts).where("fraud_count > 1").collect()
-    assert as_bag(spark.read.parquet(sink).collect()) == as_bag(expected)
+    assert as_bag(streams.repeat_offenders(spark, sink).collect()) == as_bag(expected)
 
 
 def test_balance_stream_equals_batch_posting(spark, odd_dir, scratch):
     x = read_tables(spark, odd_dir)
     sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
     _run_twice(spark, odd_dir, scratch,
-               lambda s: streams.start_balance_stream(s, x.accounts, sink, ckpt))
+               lambda s: streams.start_balance_stream(s, sink, ckpt))
     flows = account_flows(x.transfers).selectExpr(
         "acc AS account_id", "total_credit - total_debit AS delta")
     expected = (x.accounts.join(flows, "account_id", "left")
                 .selectExpr("account_id", "CAST(balance + COALESCE(delta, 0) AS DECIMAL(22,2))")
                 .collect())
-    got = spark.read.parquet(sink).collect()
+    got = streams.balances(x.accounts, sink).collect()
     assert as_bag(got) == as_bag(expected)
     assert len(got) == x.accounts.count()
 
 
+def test_a_batch_writes_what_it_changed_and_readers_always_find_a_whole(spark, scratch, monkeypatch):
+    monkeypatch.setattr(snapshots, "FOLD_EVERY", 3)
+    schema, seen = "k long, v long", {}
+    assert snapshots.latest_rows(spark, scratch, "k", schema).isEmpty()
+    for epoch in range(8):
+        changed = {epoch % 4: epoch, 9: -epoch}
+        seen |= changed
+        for _ in range(1 + (epoch in (2, 4))):                     # some batches run twice
+            snapshots.store_changes(spark.createDataFrame(sorted(changed.items()), schema), scratch, epoch, "k")
+        # A batch that stopped halfway has no mark and doesn't count.
+        os.makedirs(os.path.join(scratch, "changes", f"batch_id={snapshots.batch_label(epoch + 1)}"), exist_ok=True)
+        assert dict(map(tuple, snapshots.latest_rows(spark, scratch, "k", schema).collect())) == seen
+    assert snapshots.complete_batches(spark, f"{scratch}/whole") == [2, 5]
+    assert spark.read.parquet(f"{scratch}/changes/batch_id={snapshots.batch_label(7)}").count() == 2
+
+
 def test_payment_stream_blocks_affect_the_next_batch(spark, scratch):
     # Made-up accounts and requests: account 1 raises two UPI-limit alerts in
     # the first batch, so its transfer in the second batch is screened as blocked.
