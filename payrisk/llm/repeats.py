@@ -33,7 +33,7 @@ from payrisk.llm.blocks import (WordHashes, doc_ids_of, joined, joined_keys, mix
                                 shard_slices, text_blocks, texts_of, unpacked)
 
 PHRASE = 10
-#: Phrases in one automaton; with at most ten words each, their words fit the characters that stand for them.
+#: Phrases in one automaton. They have up to a million words, which takes a thousand characters for each half.
 AUTOMATON = 100_000
 _FOUND = "shard int, block int, keys binary, first binary, last binary"
 _ROWS = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("first", pa.binary()), ("last", pa.binary())])
@@ -92,9 +92,7 @@ class _Block:
         self.sizes = np.array([len(x) for x in self.words], np.int64)
         self.ends = np.cumsum(self.sizes)
         self.ids = doc_ids_of(table)
-        hashes = WordHashes()
-        self.flat = [w for words in self.words for w in words]
-        self.keys = hashes.of(self.flat)
+        self.keys = WordHashes().of([w for words in self.words for w in words])
         self.doc = np.repeat(np.arange(len(self.words)), self.sizes)
         #: Starts of passages that end in the same document.
         self.starts = np.flatnonzero(np.arange(len(self.keys)) + window <= self.ends[self.doc])
@@ -113,25 +111,35 @@ class _Block:
         phrases, recurring = _runs(self.keys, PHRASE), np.sort(recurring)
         same = np.flatnonzero(recurring[np.minimum(np.searchsorted(recurring, phrases), len(recurring) - 1)] == phrases)
         places = same[np.unique(phrases[same], return_index=True)[1]]
+        begins = self.ends[self.doc] - self.sizes[self.doc]
         change = np.zeros(len(self.keys) + 1, np.int64)
         for k in range(0, len(places), AUTOMATON):
-            letters: dict[bytes, str] = {}
+            text = self._letters(places[k:k + AUTOMATON])
             automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
             for place in places[k:k + AUTOMATON].tolist():
-                automaton.add_word("".join([letters.setdefault(w, chr(len(letters) + (1 if len(letters) < 0xD7FF else 0x801)))
-                                            for w in self.flat[place:place + PHRASE]]))
+                automaton.add_word(text[2 * place:2 * (place + PHRASE)])
             automaton.make_automaton()
-            for words, end in zip(self.words, self.ends.tolist()):
-                if len(words) < self.window:
-                    continue
-                begin = end - len(words)
-                ends_at = [at for at, _ in automaton.iter("".join(map(letters.get, words, repeat("\0"))))]
-                if ends_at:
-                    found = np.array(ends_at)
-                    np.add.at(change, begin + np.maximum(found + 1 - self.window, 0), 1)
-                    np.add.at(change, begin + found + 2 - PHRASE, -1)
+            last = np.fromiter((at for at, _ in automaton.iter(text)), np.int64) // 2
+            first = last + 1 - PHRASE
+            inside = first >= begins[last]  # else it reaches over two documents
+            np.add.at(change, np.maximum(last[inside] + 1 - self.window, begins[last[inside]]), 1)
+            np.add.at(change, first[inside] + 1, -1)
         return self.starts[np.cumsum(change)[self.starts] > 0]
 
+    def _letters(self, places: np.ndarray) -> str:
+        """All words of the block as two characters each, which name the words of the phrases at ``places``; all others are NUL.
+
+        An automaton looks through a state's followers one by one. With two
+        characters per word, even its first state has few. The second ones
+        are from a range of their own, so that no match begins inside a word.
+        """
+        known = np.unique(self.keys[(places[:, None] + np.arange(PHRASE)).ravel()])
+        at = np.minimum(np.searchsorted(known, self.keys), len(known) - 1)
+        base = int(len(known) ** 0.5) + 1
+        letters = np.stack([at // base + 1, at % base + base + 2], axis=1)
+        letters[known[at] != self.keys] = 0
+        return letters.astype("<u4").tobytes().decode("utf-32-le")
+
 
 def remove_repeats(docs: DataFrame, window: int = 50, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cut every passage of ``window`` words that a document with a smaller id holds as well.
