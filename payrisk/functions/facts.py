@@ -27,8 +27,12 @@ def distinct_alerts(f: DataFrame) -> DataFrame:
 
 
 def alert_counts(f: DataFrame) -> DataFrame:
-    """``(txn_id, alerts)``: distinct alerts per alerted transfer id."""
-    return (distinct_alerts(f).groupBy("txn_id")
+    """``(txn_id, alerts)``: distinct alerts per alerted transfer id.
+
+    Copies of an alert agree in txn_id too. Naming it lets alerts that are
+    stored by txn_id be counted where they lie.
+    """
+    return (f.dropDuplicates(["txn_id", "fraud_id"]).groupBy("txn_id")
             .agg(F.count(F.lit(1)).alias("alerts")))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payrisk.operators import daily, integrity, ledger, rules
 from payrisk.plans import alerts, behaviour, forecast, habits, history, investigations, network, profile, scoring, sequences, tracing
 from payrisk.session import shared_folder
-from payrisk.sources import cleaning, tables as sources, writer
+from payrisk.sources import cleaning, prepared, tables as sources, writer
 from payrisk.sources.tables import StoredTables, read_tables
 from payrisk.streaming import streams, velocity
 
@@ -46,6 +46,11 @@ def load_clean_ledger(spark: SparkSession, root: str, out: str | None = None) ->
     return cleaning.write_clean_ledger(clean, _output_folder(spark, "load_clean_ledger", out))
 
 
+def prepare_ledger(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store transfers and alerts so in ``out`` that many reports can read them without joining them anew."""
+    return prepared.prepare_ledger(_t(spark, root), _output_folder(spark, "prepare_ledger", out))
+
+
 # Screening
 
 def screen_transactions(spark: SparkSession, root: str, out: str | None = None, batch: str = "stored") -> DataFrame:

@@ -9,13 +9,13 @@ import pytest
 from payrisk import jobs
 from payrisk.operators import integrity, ledger, rules
 from payrisk.plans import alerts, behaviour, history, investigations, network, profile, scoring, sequences, tracing
-from payrisk.sources import cleaning, tables, writer
+from payrisk.sources import cleaning, prepared, tables, writer
 from payrisk.streaming import streams, velocity
 
 from helpers import as_bag, duck_views
 
 MODULES = (rules, integrity, ledger, alerts, behaviour, history, investigations, network, profile, scoring, sequences,
-           cleaning, tables, writer, streams, tracing, velocity)
+           cleaning, prepared, tables, writer, streams, tracing, velocity)
 
 ORACLES = {}
 for module in MODULES:

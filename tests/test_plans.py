@@ -6,6 +6,11 @@ from __future__ import annotations
 import pytest
 
 from payrisk import jobs
+from payrisk.plans import alerts, scoring
+from payrisk.sources.prepared import open_prepared, prepare_ledger
+from payrisk.sources.tables import read_tables
+
+from helpers import as_bag
 
 
 def plan(df) -> str:
@@ -56,3 +61,23 @@ def test_percent_rank_window_is_per_range_partition(spark, small_dir):
     text = plan(jobs.amount_percent_rank(spark, small_dir))
     windows = [line for line in text.splitlines() if "Window [" in line]
     assert windows and all("], [_part#" in line for line in windows)
+
+
+@pytest.mark.parametrize("report", [scoring.sender_risk_score, alerts.fraud_density, alerts.riskiest_pair])
+def test_prepared_ledgers_join_alerts_without_a_shuffle(spark, odd_dir, scratch, report):
+    stored = read_tables(spark, odd_dir)
+    prepare_ledger(stored, scratch, buckets=4)
+    prepared = open_prepared(spark, scratch)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)     # so that the tables are too large to be sent around
+    try:
+        got = report(prepared["transfers"], prepared["fraud_log"])
+        # Below the join, which stands last in the plan, nothing is exchanged.
+        assert "Exchange" not in plan(got).partition("SortMergeJoin")[2] and "SortMergeJoin" in plan(got)
+        assert as_bag(got.collect()) == as_bag(report(stored.transfers, stored.fraud_log).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # A session that has not heard of the tables finds them by their folder.
+    later = spark.newSession()
+    for table in ("transfers", "fraud_log"):
+        later.sql(f"DROP TABLE {[t.name for t in later.catalog.listTables() if t.name.startswith(f'prepared_{table}_')][-1]}")
+    assert open_prepared(later, scratch)["transfers"].count() == prepared["transfers"].count()
