@@ -72,8 +72,7 @@ def token_ids(spark: SparkSession, folder: str, ranks_path: str | None = None) -
     byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
     """
     ranks = tokenizer.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = tokenizer.encode(_read(spark, folder, "documents"), ranks)
-    return tokenizer.decode(encoded, ranks).select(
+    return tokenizer.encode(_read(spark, folder, "documents"), ranks, decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

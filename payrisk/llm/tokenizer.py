@@ -68,8 +68,29 @@ def _distinct_words(texts: list[str | None], shards: int) -> dict[int, list[byte
     return by_shard
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """(doc_id, ids) for every row of ``docs``; ``ids`` holds 32-bit little-endian token ids."""
+class _Tokens:
+    """The vocabulary's bytes end to end, which token ids are looked up in all at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        by_id = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            by_id[rank] = token
+        self.data, self.sizes = np.frombuffer(b"".join(by_id), np.uint8), np.array([len(x) for x in by_id])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, ids: bytes) -> bytes:
+        own = np.frombuffer(ids, "<u4")
+        sizes = self.sizes[own]
+        begins = np.cumsum(sizes) - sizes
+        return self.data[np.arange(sizes.sum()) + np.repeat(self.starts[own] - begins, sizes)].tobytes()
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], decoded: bool = False) -> DataFrame:
+    """(doc_id, ids) for every row of ``docs``; ``ids`` holds 32-bit little-endian token ids.
+
+    With ``decoded``, a column of that name holds the bytes that ``ids``
+    stand for, looked up where a document's ids are put together.
+    """
     texts, shards = text_blocks(docs)
     id_type = np.uint16 if max(ranks.values()) < 1 << 16 else np.uint32
 
@@ -95,13 +116,18 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         texts = table.column("text").to_pylist()
         words, ids = _distinct_words(texts, shards), {}
         for shard, lengths, data in zip(*(answers.column(c).to_pylist() for c in ("shard", "lengths", "ids"))):
-            ids.update(zip(map(bytes.decode, words[shard]), _unpack(lengths, data)))
+            ids.update(zip(map(bytes.decode, words.pop(shard)), _unpack(lengths, data)))
         out = [np.frombuffer(b"".join(map(ids.__getitem__, _WORDS.findall(text or ""))), id_type).astype("<u4").tobytes() for text in texts]
-        return pa.table({"doc_id": table.column("doc_id"), "ids": pa.array(out, pa.binary())})
+        columns = {"doc_id": table.column("doc_id"), "ids": pa.array(out, pa.binary())}
+        if decoded:
+            del texts, ids
+            tokens = _Tokens(ranks)
+            columns["decoded"] = pa.array(map(tokens.decode, out), pa.binary())
+        return pa.table(columns)
 
     asked = texts.groupBy("block").applyInArrow(ask, "shard int, block int, lengths binary, words binary")
     answered = asked.groupBy("shard").applyInArrow(answer, "shard int, block int, lengths binary, ids binary")
-    return per_block(texts, answered, assemble, "doc_id long, ids binary")
+    return per_block(texts, answered, assemble, "doc_id long, ids binary" + (", decoded binary" if decoded else ""))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -111,10 +137,9 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     that of the vocabulary and does not depend on the data.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in ranks.items()}
+        tokens = _Tokens(ranks)
         for batch in batches:
-            out = [None if x is None else b"".join(map(tokens.__getitem__, np.frombuffer(x, "<u4").tolist()))
-                   for x in batch.column("ids").to_pylist()]
+            out = [None if x is None else tokens.decode(x) for x in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(out, pa.binary())],
                                              ["doc_id", "ids", "decoded"])
 
