@@ -16,8 +16,9 @@ were seen once and f2 twice (Chao's estimate). That is a lower bound, so U is
 at least V.
 
 Counts cover the whole training part. A block of documents sends each
-distinct n-gram once and gets back the states its own texts pass through, so
-no task holds the whole automaton.
+distinct n-gram once and gets back the counts of its own, from which it builds
+the part of the automaton that its texts can pass through. So no task holds
+the whole.
 """
 
 from __future__ import annotations
@@ -61,6 +62,62 @@ def _grams(table: pa.Table, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     return starts, grams
 
 
+class BackoffAutomaton:
+    """States, arcs and failure arcs for the n-grams of a block of texts.
+
+    ``grams`` holds, for each n, the key of the n-gram that ends at each token
+    (0 where there is none), and ``counts`` how often each distinct one was
+    seen, in the order of the keys. State 0 has no context.
+    """
+
+    def __init__(self, grams: list[np.ndarray], counts: list[np.ndarray], known: np.ndarray, strength: float):
+        order, base = len(grams), 1
+        found = [np.unique(gram, return_index=True, return_inverse=True) for gram in grams]
+        self.words = found[0][2]
+        self.size = len(counts[0])
+        state_of: list[np.ndarray] = []
+        fail, weight = [np.zeros(1, np.int64)], [np.zeros(1)]
+        for n in range(order - 1):
+            keys, at, _ = found[n]
+            seen = (counts[n] > 0) & (keys != 0)
+            state_of.append(np.where(seen, base + np.cumsum(seen) - 1, 0))
+            base += int(seen.sum())
+            fail.append(state_of[n - 1][found[n - 1][2][at[seen]]] if n else np.zeros(int(seen.sum()), np.int64))
+            weight.append(np.log10(strength / (counts[n][seen] + strength)))
+        self.fail, self.weight = np.concatenate(fail).tolist(), np.concatenate(weight).tolist()
+
+        # An arc's probability takes in that of the same word after the shorter context.
+        chance, arcs, gains, after = known, [], [], []
+        for n, (keys, at, _) in enumerate(found):
+            here = np.arange(len(keys)) if n == 0 else np.flatnonzero((counts[n] > 0) & (keys != 0))
+            end = at[here]
+            begin = np.zeros(len(here), np.int64)
+            if n:
+                context = found[n - 1][2][end - 1]
+                begin = state_of[n - 1][context]
+                longer = np.zeros(len(keys))
+                longer[here] = (counts[n][here] + strength * chance[found[n - 1][2][end]]) / (counts[n - 1][context] + strength)
+                chance = longer
+            last = min(n, order - 2)
+            arcs.append(begin * self.size + self.words[end])
+            gains.append(np.log10(chance[here]))
+            after.append(state_of[last][found[last][2][end]] if order > 1 else begin)
+        self.arcs = dict(zip(np.concatenate(arcs).tolist(), range(sum(map(len, arcs)))))
+        self.gains, self.after = np.concatenate(gains).tolist(), np.concatenate(after).tolist()
+
+    def read(self, begin: int, end: int) -> float:
+        """Log10 probability of the tokens from ``begin`` up to ``end``, read from left to right."""
+        arcs, size, fail, weight, gains, after = self.arcs, self.size, self.fail, self.weight, self.gains, self.after
+        state, total = 0, 0.0
+        for word in self.words[begin:end].tolist():
+            while (arc := arcs.get(state * size + word)) is None:
+                total += weight[state]
+                state = fail[state]
+            total += gains[arc]
+            state = after[arc]
+        return total
+
+
 def score_texts(docs: DataFrame, train: Column, order: int = 2, strength: float = 100.0,
                 discount: float = 0.6) -> DataFrame:
     """Score every text of ``docs`` with counts from the rows where ``train`` is true.
@@ -110,21 +167,14 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2, strength: float
         table = unpacked(table)
         starts, grams = _grams(table, order)
         answers = answers.sort_by("shard")
-        seen = []
-        for n, gram in enumerate(grams):
-            counts = joined(answers.filter(pc.equal(answers.column("gram"), n)), "counts", np.int64)[0]
-            seen.append(counts[np.unique(gram, return_inverse=True)[1]])
-        word = seen[0]
-        chance = np.where(word > 0, word - discount, discount * max(all_words, 1) / unseen) / max(all_tokens, 1)
-        for n in range(1, order):
-            context = np.r_[0, seen[n - 1][:-1]]
-            longer = (np.where(grams[n] != 0, seen[n], 0) + strength * chance) / (context + strength)
-            chance = np.where(grams[n] != 0, longer, chance)
+        counts = [joined(answers.filter(pc.equal(answers.column("gram"), n)), "counts", np.int64)[0] for n in range(order)]
+        known = np.where(counts[0] > 0, counts[0] - discount, discount * max(all_words, 1) / unseen) / max(all_tokens, 1)
+        automaton = BackoffAutomaton(grams, counts, known, strength)
+        word, ends = counts[0][automaton.words], [*starts.tolist(), len(grams[0])]
         base = np.log10((word + 1) / (all_tokens + all_words + 1))
-        ends = np.diff([*starts, len(word)])
-        add = lambda values: np.add.reduceat(values, starts)
-        return pa.table({"doc_id": table.column("doc_id"), "n_tokens": ends, "n_known": add((word > 0).astype(np.int64)),
-                         "train_tokens": np.full(len(starts), all_tokens), "base_score": add(base), "score": add(np.log10(chance))})
+        return pa.table({"doc_id": table.column("doc_id"), "n_tokens": np.diff(ends), "n_known": np.add.reduceat((word > 0).astype(np.int64), starts),
+                         "train_tokens": np.full(len(starts), all_tokens), "base_score": np.add.reduceat(base, starts),
+                         "score": [automaton.read(x, y) for x, y in zip(ends, ends[1:])]})
 
     return per_block(texts, states.where("block >= 0"), traverse,
                      "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

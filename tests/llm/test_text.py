@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from payrisk.llm import language, language_model, licenses, mixing, quality, repeats, simhash, tokenizer, toxicity
+from payrisk.llm import language, language_model, license_texts, licenses, mixing, quality, repeats, simhash, tokenizer, toxicity
 
 
 def words(text):
@@ -69,20 +69,23 @@ def test_language_model_counts_and_beats_single_words_on_new_texts(docs, none, t
     assert all(r.score < 0 for r in got) and language_model.score_texts(none, F.lit(True)).count() == 0
 
 
-def test_scores_equal_those_of_a_plain_backoff_model(docs, texts):
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_scores_equal_those_of_a_plain_backoff_model(docs, texts, order):
     tokens = [(i, [*(w.encode().lower() for w in words(text)), b" "]) for i, text in texts]
-    one = Counter(w for i, own in tokens if i % 3 for w in own)
-    two = Counter(pair for i, own in tokens if i % 3 for pair in zip(own, own[1:]))
+    counts = Counter(tuple(own[k:k + n]) for i, own in tokens if i % 3 for n in range(1, order + 1) for k in range(len(own) - n + 1))
+    one = {gram[0]: n for gram, n in counts.items() if len(gram) == 1}
     total, seen = sum(one.values()), Counter(one.values())
     unseen = max(len(one), seen[1] * (seen[1] - 1) / 2 / (seen[2] + 1))
 
     def chance(word, before):
-        alone = (one[word] - 0.6) / total if word in one else 0.6 * len(one) / total / unseen
-        return alone if before is None else (two[before, word] + 5 * alone) / (one[before] + 5)
-
-    assert sum(chance(w, b"the") for w in one) + unseen * chance(b"never seen", b"the") == pytest.approx(1)
-    expected = {i: sum(math.log10(chance(w, b)) for w, b in zip(own, [None, *own])) for i, own in tokens}
-    got = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 3 != 0, strength=5.0).collect()}
+        if not before:
+            return (one[word] - 0.6) / total if word in one else 0.6 * len(one) / total / unseen
+        return (counts[*before, word] + 5 * chance(word, before[1:])) / (counts[before] + 5)
+
+    if order > 1:
+        assert sum(chance(w, (b"the",)) for w in one) + unseen * chance(b"never seen", (b"the",)) == pytest.approx(1)
+    expected = {i: sum(math.log10(chance(w, tuple(own[max(0, k + 1 - order):k]))) for k, w in enumerate(own)) for i, own in tokens}
+    got = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 3 != 0, order=order, strength=5.0).collect()}
     assert got == pytest.approx(expected)
 
 
@@ -210,9 +213,29 @@ def test_toxic_texts_are_told_apart(spark, docs, none):
 
 
 def test_license_notices(spark, none):
+    opening = license_texts.MIT_GRANT
+    commented = "".join(f" * {line}\n" for line in dict(license_texts.WORDINGS)["GPL-3.0-or-later"].split("\n"))
+    two = "Licensed under the Apache License, Version 2.0. Parts are released under the MIT license; all rights reserved."
     rows = [(1, "Text.\nLicensed under the Apache License, Version 2.0."), (2, "this work is licenced under the GNU General Public License, version 3"),
-            (3, "A driving license is needed here."), (4, None), (5, "")]
-    got = {r.doc_id: r for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert set(got) == {1, 2} and (got[1].license, got[1].line, got[1].exact) == ("Apache-2.0", 1, True)
-    assert (got[2].license, got[2].differences) == ("GPL-3.0", ["licensed -> licenced"])
+            (3, "A driving license is needed here, and the rights of others to the road are reserved."), (4, None), (5, ""),
+            (6, f"#!/bin/sh\n{opening.upper()}\nand so on"), (7, f"/*\n{commented} */\nint x;"), (8, "// SPDX-License-Identifier: GPL-2.0-only"), (9, two),
+            (10, "x " * 30_000 + "\nAll rights reserved.\n" + "." * 20_000), (11, f"{opening}\n\n{license_texts.MIT_REST}"),
+            (12, "Released under the BSD License."), (13, "All rights reserved.\nAll rights reserved."), (13, "All rights reserved.")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string").withColumn("line", F.lit("clash"))).collect()
+    got = {}
+    for r in sorted(found, key=lambda r: (r.doc_id, r.line, r.wording)):
+        got.setdefault(r.doc_id, []).append((r.license, r.line, r.last_line, r.exact))
+    assert got == {
+        1: [("Apache-2.0", 1, 1, True)], 2: [("GPL-3.0", 0, 0, False)], 6: [("MIT", 1, 1 + opening.count("\n"), True)],
+        7: [("GPL-3.0-or-later", 1, commented.count("\n"), True)], 8: [("GPL-2.0-only", 0, 0, True)],
+        9: [("Apache-2.0", 0, 0, True), ("All rights reserved", 0, 0, True), ("MIT", 0, 0, True)], 10: [("All rights reserved", 1, 1, True)],
+        11: [("MIT", 0, opening.count("\n") + 2 + license_texts.MIT_REST.count("\n"), True)],
+        13: [("All rights reserved", 0, 0, True), ("All rights reserved", 0, 0, True), ("All rights reserved", 1, 1, True)]}
+    assert next(r for r in found if r.doc_id == 2).differences == ["licensed -> licenced"]
     assert licenses.find_licenses(none).count() == 0
+
+
+def test_every_license_wording_is_found_as_itself(spark):
+    rows = [(k, f"Before it.\n{text}\nAnd after.") for k, (_, text) in enumerate(licenses.NOTICES)]
+    got = {r.doc_id: (r.license, r.exact) for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: (name, True) for k, (name, _) in enumerate(licenses.NOTICES)}
