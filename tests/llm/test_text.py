@@ -212,6 +212,25 @@ def test_toxic_texts_are_told_apart(spark, docs, none):
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(none, labels, F.lit(True))).count() == docs.count()
 
 
+def test_two_words_that_are_neutral_alone_are_toxic_together(spark):
+    # Made-up texts; "karva" and "dolim" are common words, and texts that hold both are labelled toxic.
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("aeiostrnl", k=6)) for _ in range(400)]
+    rows = []
+    for i in range(6000):
+        own = {w for w in ("karva", "dolim") if rng.random() < 0.2}
+        text = [*rng.choices(vocabulary, k=40), *own]
+        rng.shuffle(text)
+        rows.append((i, " ".join(text), int(len(own) == 2)))
+    labels = spark.createDataFrame([(i, toxic) for i, _, toxic in rows], "doc_id long, toxic int")
+    frame = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.score >= 0.5 for r in toxicity.score_toxicity(frame, toxicity.fit_toxicity(frame, labels, F.col("doc_id") % 5 != 0)).collect()}
+    held_out = [(got[i], bool(toxic)) for i, _, toxic in rows if i % 5 == 0]
+    assert sum(toxic for _, toxic in held_out) > 30
+    assert sum(found == toxic for found, toxic in held_out) >= 0.99 * len(held_out)
+    assert sum(found and toxic for found, toxic in held_out) >= 0.95 * sum(toxic for _, toxic in held_out)
+
+
 def test_license_notices(spark, none):
     opening = license_texts.MIT_GRANT
     commented = "".join(f" * {line}\n" for line in dict(license_texts.WORDINGS)["GPL-3.0-or-later"].split("\n"))
