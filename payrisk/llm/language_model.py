@@ -84,7 +84,7 @@ class BackoffAutomaton:
             base += int(seen.sum())
             fail.append(state_of[n - 1][found[n - 1][2][at[seen]]] if n else np.zeros(int(seen.sum()), np.int64))
             weight.append(np.log10(strength / (counts[n][seen] + strength)))
-        self.fail, self.weight = np.concatenate(fail).tolist(), np.concatenate(weight).tolist()
+        self.fail, self.weight = np.concatenate(fail).tolist(), np.concatenate(weight)
 
         # An arc's probability takes in that of the same word after the shorter context.
         chance, arcs, gains, after = known, [], [], []
@@ -103,19 +103,19 @@ class BackoffAutomaton:
             gains.append(np.log10(chance[here]))
             after.append(state_of[last][found[last][2][end]] if order > 1 else begin)
         self.arcs = dict(zip(np.concatenate(arcs).tolist(), range(sum(map(len, arcs)))))
-        self.gains, self.after = np.concatenate(gains).tolist(), np.concatenate(after).tolist()
+        self.gains, self.after = np.concatenate(gains), np.concatenate(after).tolist()
 
     def read(self, begin: int, end: int) -> float:
         """Log10 probability of the tokens from ``begin`` up to ``end``, read from left to right."""
-        arcs, size, fail, weight, gains, after = self.arcs, self.size, self.fail, self.weight, self.gains, self.after
-        state, total = 0, 0.0
+        arcs, size, fail, after = self.arcs.get, self.size, self.fail, self.after
+        state, taken, failed = 0, [], []
         for word in self.words[begin:end].tolist():
-            while (arc := arcs.get(state * size + word)) is None:
-                total += weight[state]
+            while (arc := arcs(state * size + word)) is None:
+                failed.append(state)
                 state = fail[state]
-            total += gains[arc]
+            taken.append(arc)
             state = after[arc]
-        return total
+        return float(self.gains[taken].sum() + self.weight[failed].sum())
 
 
 def score_texts(docs: DataFrame, train: Column, order: int = 2, strength: float = 100.0,
