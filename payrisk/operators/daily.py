@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payrisk import schema as S
 from payrisk.functions.facts import wall_time
-from payrisk.operators.ledger import process_payments, standing_alerts
+from payrisk.operators.ledger import SNAPSHOT, process_payments, standing_alerts
 
 SUMMARY = "day date, requests long, posted long, posted_amount decimal(22,2), new_alerts long, newly_blocked long"
 
@@ -48,7 +48,7 @@ def run_daily_batches(requests: DataFrame, a: DataFrame, pm: DataFrame, t: DataF
         if start and day and day < start:
             continue
         if k:
-            accounts = spark.read.schema(a.schema).parquet(written("accounts", k)[-1])
+            accounts = spark.read.schema(SNAPSHOT).parquet(written("accounts", k)[-1])
             standing = spark.read.parquet(written("standing_alerts", k)[-1])
         else:
             accounts, standing = a, standing_alerts(t, f)

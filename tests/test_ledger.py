@@ -130,6 +130,17 @@ def test_a_busy_account_is_decided_up_to_its_shortfall_by_bounds(spark, monkeypa
     assert "INSUFFICIENT_BALANCE" in {expected[k] for k, sender, *_ in requests if sender == 1} and left[0] < 200
 
 
+def test_a_balance_may_outgrow_its_declared_type(spark, scratch):
+    most = Decimal("9999999999.99")
+    requests = [(1, 1, 2, Decimal("5.00"), 9), (2, 2, 3, most, 9), (3, 1, 2, Decimal("1.00"), 9)]
+    reqs, accs, pms = frames(spark, requests, {1: Decimal("6.00"), 2: most, 3: Decimal("0.00")}, [9])
+    small = ledger.write_posting(ledger.post_transfers(reqs.where("request_id > 1"), accs, pms), scratch, "small")
+    assert small.schema["balance"].dataType == S.MONEY and {r.account_id: r.balance for r in small.collect()} == {1: 5, 2: 1, 3: most}
+    credits = reqs.where("request_id <> 2")
+    big = ledger.write_posting(ledger.post_transfers(credits, accs, pms), scratch, "big")
+    assert {r.account_id: r.balance for r in big.collect()} == {1: 0, 2: most + 6, 3: 0}
+
+
 def test_running_sums_go_on_across_partitions(spark):
     rng = random.Random(1)
     rows = [(rng.choice((1, 1, 1, 2, 3, 9)), k, rng.randint(-5, 9), "kept") for k in range(1000)]
