@@ -141,6 +141,18 @@ def test_a_balance_may_outgrow_its_declared_type(spark, scratch):
     assert {r.account_id: r.balance for r in big.collect()} == {1: 0, 2: most + 6, 3: 0}
 
 
+def test_a_payment_batch_can_pay_out_a_balance_above_the_declared_type(spark, scratch):
+    most = Decimal("9999999999.99")
+    first, accs, pms = frames(spark, [(1, 1, 2, Decimal("5.00"), 9)], {1: Decimal("5.00"), 2: most, 3: Decimal("0.00")}, [9])
+    second, _, _ = frames(spark, [(2, 2, 3, most, 9), (3, 2, 3, Decimal("5.01"), 9), (4, 2, 1, Decimal("5.00"), 9)], {1: None}, [9])
+    none = ledger.standing_alerts(spark.createDataFrame([], S.TRANSFERS), spark.createDataFrame([], S.FRAUD_LOG))
+    grown = ledger.process_payments(first, accs, pms, none, scratch, "1")
+    assert {r.account_id: r.balance for r in ledger.declared_balances(grown.accounts).collect()} == {1: 0, 2: most + 5, 3: 0}
+    paid = ledger.process_payments(second, grown.accounts, pms, grown.standing, scratch, "2")
+    back = ledger.declared_balances(paid.accounts)
+    assert back.schema["balance"].dataType == S.MONEY and {r.account_id: r.balance for r in back.collect()} == {1: 5, 2: 0, 3: most}
+
+
 def test_running_sums_go_on_across_partitions(spark):
     rng = random.Random(1)
     rows = [(rng.choice((1, 1, 1, 2, 3, 9)), k, rng.randint(-5, 9), "kept") for k in range(1000)]
