@@ -105,6 +105,17 @@ def test_each_day_builds_on_the_day_before(spark, scratch):
     assert posted() == [1, 2, 3, 5]
 
 
+def test_a_day_pays_from_a_balance_that_outgrew_its_declared_type(spark, scratch):
+    most = Decimal("9999999999.99")
+    accounts = spark.createDataFrame([(1, 1, Decimal(5), "ACTIVE"), (2, 2, most, "ACTIVE")], S.ACCOUNTS)
+    methods = spark.createDataFrame([(8, 1, "NET_BANKING", "ACTIVE")], S.PAYMENT_METHODS)
+    requests = spark.createDataFrame([(1, 1, 2, Decimal(5), 8, NOON), (2, 2, 1, most, 8, NOON + timedelta(days=1))], S.TRANSFER_REQUESTS)
+    t, log = spark.createDataFrame([], S.TRANSFERS), spark.createDataFrame([], S.FRAUD_LOG)
+    assert sorted(r.posted for r in run_daily_batches(requests, accounts, methods, t, log, scratch).collect()) == [1, 1]
+    last = spark.read.parquet(f"{scratch}/accounts/batch_id=20240102")
+    assert {r.account_id: r.balance for r in last.collect()} == {1: most, 2: 5}
+
+
 @pytest.mark.parametrize("delay", [timedelta(0), timedelta(days=1), timedelta(days=900)])
 def test_days_close_once_and_late_transfers_still_count(spark, scratch, delay):
     day = timedelta(days=1)
