@@ -198,7 +198,7 @@ def start_payment_stream(requests: DataFrame, a: DataFrame, pm: DataFrame, t: Da
 def latest_accounts(spark: SparkSession, out_root: str) -> DataFrame:
     """The account snapshot written by the last committed epoch."""
     batches = complete_batches(spark, f"{out_root}/accounts")
-    return spark.read.parquet(f"{out_root}/accounts/batch_id={batch_label(batches[-1])}")
+    return ledger.declared_balances(spark.read.parquet(f"{out_root}/accounts/batch_id={batch_label(batches[-1])}"))
 
 
 # Schema of the alert sink.

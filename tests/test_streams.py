@@ -129,3 +129,14 @@ def test_payment_stream_blocks_affect_the_next_batch(spark, scratch):
     assert final == {1: (Decimal("689990.00"), "BLOCKED"), 2: (Decimal("310010.00"), "ACTIVE")}
     reasons = sorted((r["txn_id"], r["reason"]) for r in spark.read.parquet(f"{out}/fraud_log").collect())
     assert reasons == [(1, "UPI > 1 Lakh"), (2, "UPI > 1 Lakh"), (3, "Blocked account used")]
+
+
+def test_payment_stream_keeps_a_balance_above_the_declared_type(spark, scratch):
+    most = Decimal("9999999999.99")
+    accounts = spark.createDataFrame([(1, 1, Decimal(5), "ACTIVE"), (2, 2, most, "ACTIVE")], S.ACCOUNTS)
+    methods = spark.createDataFrame([(7, 1, "UPI", "ACTIVE")], S.PAYMENT_METHODS)
+    spark.createDataFrame([(1, 1, 2, Decimal(5), 7, None)], S.TRANSFER_REQUESTS).write.parquet(f"{scratch}/requests")
+    requests = streams.read_request_stream(spark, f"{scratch}/requests")
+    streams.start_payment_stream(requests, accounts, methods, spark.createDataFrame([], S.TRANSFERS), spark.createDataFrame([], S.FRAUD_LOG),
+                                 f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    assert {r.account_id: r.balance for r in streams.latest_accounts(spark, f"{scratch}/out").collect()} == {1: 0, 2: most + 5}
