@@ -8,10 +8,11 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from payrisk import schema as S
 from payrisk.operators.daily import run_daily_batches
-from payrisk.plans import forecast
+from payrisk.plans import forecast, tracing
 from payrisk.plans.tracing import trace_blocked_money
 from payrisk.sources.tables import read_tables
 from payrisk.streaming import streams, velocity
@@ -49,6 +50,19 @@ def test_money_is_followed_along_a_chain(spark):
     assert trace_blocked_money(t, accounts.where("false")).isEmpty()
 
 
+def test_a_pass_of_the_trace_leaves_the_ledger_where_it_lies(spark):
+    timed = transfers(spark, [(1, 1, 2, 10, NOON), (2, 2, 3, 5, NOON + timedelta(hours=1))]).withColumn("day", F.to_date("txn_time"))
+    reach = spark.createDataFrame([(2, NOON.date(), NOON, None, None, None)],
+                                  "account_id long, day date, after timestamp_ntz, until timestamp_ntz, was_after timestamp_ntz, was_until timestamp_ntz")
+    tables = spark.catalog.listTables()
+    with tracing._dealt_by_sender(timed) as dealt:
+        found = tracing._next_hop(dealt, reach.hint("merge"))
+        assert [r.txn_id for r in found.collect()] == [2]
+        plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[2]
+        assert plan.count("Exchange hashpartitioning") == 1            # the accounts and days, not the transfers
+    assert spark.catalog.listTables() == tables
+
+
 def test_sender_history_splits_at_the_cutoff(spark):
     day = timedelta(days=1)
     t = transfers(spark, [(1, 1, 2, 10, NOON), (2, 1, 2, 10, NOON + day), (3, 2, 1, 10, NOON), (4, 3, 1, 10, NOON + day),
