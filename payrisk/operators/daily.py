@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payrisk import schema as S
 from payrisk.functions.facts import wall_time
-from payrisk.operators.ledger import SNAPSHOT, process_payments, standing_alerts
+from payrisk.operators.ledger import SNAPSHOT, opening_alerts, process_payments
 
 SUMMARY = "day date, requests long, posted long, posted_amount decimal(22,2), new_alerts long, newly_blocked long"
 
@@ -51,7 +51,7 @@ def run_daily_batches(requests: DataFrame, a: DataFrame, pm: DataFrame, t: DataF
             accounts = spark.read.schema(SNAPSHOT).parquet(written("accounts", k)[-1])
             standing = spark.read.parquet(written("standing_alerts", k)[-1])
         else:
-            accounts, standing = a, standing_alerts(t, f)
+            accounts, standing = a, opening_alerts(t, f)
         done = process_payments(requests.where(_on(day)), accounts, pm, standing, out, names[k])
         posted = done.transfers.agg(F.count(F.lit(1)), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)")).first()
         opened = accounts.where(~F.col("account_status").eqNullSafe(S.BLOCKED)).select("account_id")

@@ -185,7 +185,7 @@ def start_payment_stream(requests: DataFrame, a: DataFrame, pm: DataFrame, t: Da
             last = f"batch_id={batch_label(epoch_id - 1)}"
             accounts, standing = (spark.read.parquet(f"{out_root}/{table}/{last}") for table in ("accounts", "standing_alerts"))
         else:
-            accounts, standing = a, ledger.standing_alerts(t, f)
+            accounts, standing = a, ledger.opening_alerts(t, f)
         ledger.process_payments(batch, accounts, pm, standing, out_root, batch_label(epoch_id))
 
     writer = (requests.writeStream.option("checkpointLocation", checkpoint)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from payrisk import jobs
+from payrisk.operators import ledger
 from payrisk.plans import alerts, scoring
 from payrisk.sources.prepared import open_prepared, prepare_ledger
 from payrisk.sources.tables import read_tables
@@ -81,3 +82,9 @@ def test_prepared_ledgers_join_alerts_without_a_shuffle(spark, odd_dir, scratch,
     for table in ("transfers", "fraud_log"):
         later.sql(f"DROP TABLE {[t.name for t in later.catalog.listTables() if t.name.startswith(f'prepared_{table}_')][-1]}")
     assert open_prepared(later, scratch)["transfers"].count() == prepared["transfers"].count()
+
+
+def test_a_first_batch_does_not_go_through_the_history_again(spark, small_dir):
+    x = read_tables(spark, small_dir)
+    text = plan(ledger.opening_alerts(x.transfers, x.fraud_log))
+    assert "parquet" not in text and "Join" not in text
