@@ -5,9 +5,9 @@ breaches are reported as rows ``(table_name, row_key, rule)``:
 
 * :func:`row_violations` - column rules, one scan per table: every failing
   rule of a row is emitted by one ``explode`` over an array of rule names.
-* :func:`key_violations` - duplicate and NULL primary keys (one aggregation
-  per table) and orphan foreign keys. Unknown ids are found among the distinct
-  references, so a busy account is looked up once; only they meet the rows again.
+* :func:`key_violations` - duplicate and NULL primary keys and orphan foreign
+  keys. One aggregation counts how often each id is stored and notes which
+  columns refer to it; only ids that break a rule meet the rows again.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from payrisk import schema as S
+from payrisk.session import ensure_checkpoint_dir
 from payrisk.sources.tables import Tables
 
 VIOLATION_COLUMNS = ("table_name", "row_key", "rule")
@@ -56,28 +57,45 @@ def row_violations(tables: Tables) -> DataFrame:
     return _union(parts).distinct()
 
 
+def _key_breaches(tables: Tables) -> DataFrame:
+    """``(target, id, stored, referring)``: ids that the table ``target`` stores
+    more than once, or not at all although others refer to them.
+
+    ``target`` numbers the tables as in ``PRIMARY_KEYS``, and ``referring`` has
+    the bit of each foreign key (as in ``FOREIGN_KEYS``) that holds the id.
+    """
+    targets = list(S.PRIMARY_KEYS)
+
+    def ids(table: str, column: str, target: str, stored: int, referring: int) -> DataFrame:
+        return getattr(tables, table).where(F.col(column).isNotNull()).select(
+            F.lit(targets.index(target)).alias("target"), F.col(column).alias("id"),
+            F.lit(stored).alias("stored"), F.lit(referring).alias("referring"))
+    keys = [ids(name, key, name, 1, 0) for name, key in S.PRIMARY_KEYS.items()]
+    references = [ids(name, column, target, 0, 1 << k) for k, (name, column, target) in enumerate(S.FOREIGN_KEYS)]
+    return (_union(keys + references).groupBy("target", "id")
+            .agg(F.sum("stored").alias("stored"), F.bit_or("referring").alias("referring")).where("stored <> 1"))
+
+
 def key_violations(tables: Tables) -> DataFrame:
     """Duplicate or NULL primary keys and orphan foreign keys."""
+    ensure_checkpoint_dir(tables.users.sparkSession)
+    # Few ids are left, and several reports below start from them.
+    breaches = _key_breaches(tables).checkpoint()
     parts = []
-    for name, key in S.PRIMARY_KEYS.items():
-        df = getattr(tables, name)
-        dup = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") > 1)
-               .select(F.lit(name).alias("table_name"), F.col(key).alias("row_key"),
+    for k, (name, key) in enumerate(S.PRIMARY_KEYS.items()):
+        dup = (breaches.where((F.col("target") == k) & (F.col("stored") > 1))
+               .select(F.lit(name).alias("table_name"), F.col("id").alias("row_key"),
                        F.lit("duplicate_key").alias("rule")))
-        nulls = (df.where(F.col(key).isNull()).agg(F.count(F.lit(1)).alias("_n"))
+        nulls = (getattr(tables, name).where(F.col(key).isNull()).agg(F.count(F.lit(1)).alias("_n"))
                  .where(F.col("_n") > 0)
                  .select(F.lit(name).alias("table_name"), F.lit(None).cast("long").alias("row_key"),
                          F.lit("null_key").alias("rule")))
         parts += [dup, nulls]
-    for name, column, target in S.FOREIGN_KEYS:
-        df = getattr(tables, name)
+    for k, (name, column, _) in enumerate(S.FOREIGN_KEYS):
         own_key = S.PRIMARY_KEYS[name]
-        target_key = S.PRIMARY_KEYS[target]
-        known = getattr(tables, target).select(F.col(target_key).alias(column))
-        unknown = (df.where(F.col(column).isNotNull()).select(column).distinct()
-                   .join(known, column, "left_anti"))
-        orphans = (df.select(own_key, column).join(unknown, column)
+        unknown = (breaches.where((F.col("stored") == 0) & (F.col("referring").bitwiseAND(F.lit(1 << k)) != 0))
+                   .select(F.col("id").alias(column)))
+        orphans = (getattr(tables, name).select(own_key, column).join(unknown, column)
                    .select(F.lit(name).alias("table_name"), F.col(own_key).alias("row_key"),
                            F.lit(f"orphan:{column}").alias("rule")))
         parts.append(orphans)

@@ -88,3 +88,7 @@ def test_a_first_batch_does_not_go_through_the_history_again(spark, small_dir):
     x = read_tables(spark, small_dir)
     text = plan(ledger.opening_alerts(x.transfers, x.fraud_log))
     assert "parquet" not in text and "Join" not in text
+
+
+def test_unknown_keys_are_found_without_sorting_references_against_keys(spark, small_dir):
+    assert "LeftAnti" not in plan(jobs.key_violations(spark, small_dir))
